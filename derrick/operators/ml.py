@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
@@ -77,6 +77,17 @@ def indicator_rows(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     return out
 
 
+class _Prefixer(Transformer):
+    """Adds the prefixed level columns the indexers of :func:`fit_indicators` read."""
+
+    def __init__(self, cols: Sequence[str]):
+        super().__init__()
+        self.cols = list(cols)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumns({f"_{c}_lvl": F.concat(F.lit("="), F.col(c)) for c in self.cols})
+
+
 @dataclass
 class IndicatorEncoding:
     """A fitted drop-first one-hot encoding: the pipeline and the feature names in vector order."""
@@ -94,21 +105,24 @@ def fit_indicators(df: DataFrame, cols: Sequence[str], output: str = "indicators
     last index, and the slicer removes it together with the NULL slot.
     """
     stages, names, sliced = [], [], []
+    # Every level gets the same one-character prefix, so the empty string is a
+    # usable level name and the code-point order of the levels is unchanged.
+    df = df.withColumns({f"_{c}_lvl": F.concat(F.lit("="), F.col(c)) for c in cols})
     for c in cols:
         stages.append(
-            StringIndexer(inputCol=c, outputCol=f"_{c}_idx", stringOrderType="alphabetDesc", handleInvalid="keep")
+            StringIndexer(inputCol=f"_{c}_lvl", outputCol=f"_{c}_idx", stringOrderType="alphabetDesc", handleInvalid="keep")
         )
     indexers = Pipeline(stages=stages).fit(df)
-    stages = list(indexers.stages)
+    stages = [_Prefixer(cols), *indexers.stages]
     for c, idx in zip(cols, indexers.stages):
-        labels = list(idx.labels)
+        labels = [label[1:] for label in idx.labels]
         keep = list(range(len(labels) - 1))
         stages.append(OneHotEncoder(inputCol=f"_{c}_idx", outputCol=f"_{c}_oh", dropLast=False))
         stages.append(VectorSlicer(inputCol=f"_{c}_oh", outputCol=f"_{c}_ind", indices=keep))
         names += [f"{c}_{labels[i]}" for i in keep]
         sliced.append(f"_{c}_ind")
     stages.append(VectorAssembler(inputCols=sliced, outputCol=output))
-    model = Pipeline(stages=stages).fit(df)
+    model = Pipeline(stages=stages).fit(df.drop(*[f"_{c}_lvl" for c in cols]))
     return IndicatorEncoding(model, names, output)
 
 
