@@ -425,3 +425,19 @@ kpi AS (
 )
 
 MART_WELL_KPI_SQL = _WELL_KPI_CTES + "SELECT * FROM kpi"
+
+# Rows per day folder of a raw snapshot, in SQL.
+RAW_SNAPSHOT_SQL = "\nUNION ALL ".join(
+    [
+        f"SELECT '{t}' AS table_name, CAST({c} AS DATE) AS date, count(*)::BIGINT AS rows FROM {t} GROUP BY CAST({c} AS DATE)"
+        for t, c in (
+            ("production", "prod_date"),
+            ("telemetry", "ts"),
+            ("well_targets", "target_date"),
+            ("pump_sensors", "ts"),
+            ("pump_failures", "fail_ts"),
+            ("deliveries", "delivery_date"),
+        )
+    ]
+    + ["SELECT 'wells' AS table_name, NULL::DATE AS date, count(*)::BIGINT AS rows FROM wells"]
+)
