@@ -251,7 +251,11 @@ def best_worst(kpi: DataFrame, by: str, k: int, first: str, last: str, first_des
 
 def best_worst_wells(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Top and bottom ``k`` wells by rounded average oil."""
-    kpi = mart_well_kpi(spark, root)
+    return best_worst_of(mart_well_kpi(spark, root), k)
+
+
+def best_worst_of(kpi: DataFrame, k: int = 3) -> DataFrame:
+    """Top and bottom ``k`` rows of a well KPI table by avg_oil, NULLs last in both lists."""
     # The bottom list orders ascending with NULLs last, as the top list does descending.
     asc = F.col("avg_oil").asc_nulls_last()
     desc = F.col("avg_oil").desc_nulls_last()
@@ -441,3 +445,45 @@ RAW_SNAPSHOT_SQL = "\nUNION ALL ".join(
     ]
     + ["SELECT 'wells' AS table_name, NULL::DATE AS date, count(*)::BIGINT AS rows FROM wells"]
 )
+
+# The six fact tables' day folders, without the unpartitioned register.
+INCREMENTAL_INGEST_SQL = RAW_SNAPSHOT_SQL.rsplit("\nUNION ALL ", 1)[0]
+
+PRODUCTION_TELEMETRY_CORRELATION_SQL = (
+    _ANALYSIS_TRIM_SQL
+    + """,
+cols AS (SELECT * FROM (VALUES ('oil_volume', 0), ('avg_pressure', 1), ('avg_temperature', 2), ('avg_power', 3)) AS c(name, pos)),
+v AS (SELECT [oil_volume::DOUBLE, avg_pressure, avg_temperature, avg_power] AS x FROM pt),
+pairs AS (
+  SELECT a.name AS col_a, b.name AS col_b, a.pos AS i, b.pos AS j FROM cols a, cols b),
+m AS (
+  SELECT col_a, col_b, i, j,
+         count(*) FILTER (WHERE x[i + 1] IS NOT NULL AND x[j + 1] IS NOT NULL) AS n,
+         regr_sxy(x[j + 1], x[i + 1]) AS sxy, regr_sxx(x[j + 1], x[i + 1]) AS sxx, regr_syy(x[j + 1], x[i + 1]) AS syy
+  FROM pairs, v GROUP BY col_a, col_b, i, j)
+SELECT col_a, col_b,
+       CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN CASE WHEN i = j THEN 1.0 ELSE sxy / sqrt(sxx * syy) END END AS r
+FROM m
+"""
+)
+
+PRESSURE_OIL_GRID_SQL = (
+    _ANALYSIS_TRIM_SQL
+    + """,
+r AS (
+  SELECT 'avg_pressure' AS x_name, avg_pressure AS x, oil_volume::DOUBLE AS y FROM pt
+  WHERE avg_pressure IS NOT NULL AND oil_volume IS NOT NULL
+  UNION ALL
+  SELECT 'avg_temperature', avg_temperature, oil_volume::DOUBLE FROM pt
+  WHERE avg_temperature IS NOT NULL AND oil_volume IS NOT NULL),
+b AS (SELECT x_name, min(x) AS xl, max(x) AS xh, min(y) AS yl, max(y) AS yh FROM r GROUP BY x_name),
+c AS (SELECT r.x_name,
+             CASE WHEN xh > xl THEN least(floor((x - xl) / (xh - xl) * 20), 19) ELSE 0 END::INTEGER AS x_bin,
+             CASE WHEN yh > yl THEN least(floor((y - yl) / (yh - yl) * 20), 19) ELSE 0 END::INTEGER AS y_bin,
+             xl, xh, yl, yh FROM r JOIN b ON r.x_name = b.x_name)
+SELECT x_name, x_bin, y_bin, count(*)::BIGINT AS n,
+       any_value(xl) + x_bin * (any_value(xh) - any_value(xl)) / 20.0 AS x_lo,
+       any_value(yl) + y_bin * (any_value(yh) - any_value(yl)) / 20.0 AS y_lo
+FROM c GROUP BY x_name, x_bin, y_bin
+"""
+)

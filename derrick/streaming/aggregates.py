@@ -123,3 +123,17 @@ def telemetry_daily_stream(spark: SparkSession, root: str, work_dir: str | None
     work_dir = work_dir or new_run_dir(spark, "telemetry-daily-stream")
     run_telemetry_daily_stream(spark, root, f"{work_dir}/sink", f"{work_dir}/checkpoint")
     return spark.read.parquet(f"{work_dir}/sink").select(*TELEMETRY_STREAM_COLUMNS)
+
+
+# The batch result the telemetry stream converges to, in SQL.
+TELEMETRY_DAILY_STREAM_SQL = """
+SELECT well_id, CAST(ts AS DATE) AS date,
+       sum(pressure)::DOUBLE / count(pressure) AS avg_pressure,
+       sum(temperature)::DOUBLE / count(temperature) AS avg_temperature,
+       sum(power)::DOUBLE / count(power) AS avg_power,
+       coalesce(sum(pump_runtime)::DOUBLE, 0) AS total_runtime,
+       coalesce(sum(downtime)::DOUBLE, 0) AS total_downtime,
+       count(*)::BIGINT AS n_readings
+FROM telemetry WHERE well_id IS NOT NULL AND ts IS NOT NULL
+GROUP BY well_id, CAST(ts AS DATE)
+"""
