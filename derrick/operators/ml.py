@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from derrick.operators.ordering import hash_rank, largest_remainder_quotas, quota_ceil
+from derrick.sources.lake import shared_work_dir
 
 
 def random_split(df: DataFrame, key: str, test_share: float = 0.2, seed: int = 42, flag: str = "is_test") -> DataFrame:
@@ -182,6 +183,11 @@ def assemble(df: DataFrame, features: Sequence[str], output: str = "features") -
     )
 
 
+# Forests aggregate split statistics for many nodes per pass (1 GiB per
+# executor) and cache each row's node id, checkpointed to the shared folder,
+# so a deep forest needs fewer passes over the training rows.
+
+
 def fit_forest_regressor(
     train: DataFrame,
     label: str,
@@ -202,7 +208,10 @@ def fit_forest_regressor(
         subsamplingRate=1.0,
         bootstrap=True,
         seed=seed,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
+    shared_work_dir(train.sparkSession)
     return rf.fit(train.withColumn(label, F.col(label).cast("double")))
 
 
@@ -227,8 +236,11 @@ def fit_forest_classifier(
         subsamplingRate=1.0,
         bootstrap=True,
         seed=seed,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
         **kwargs,
     )
+    shared_work_dir(train.sparkSession)
     return rf.fit(train.withColumn(label, F.col(label).cast("double")))
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,13 +24,38 @@ _BUCKET = "_bucket"
 _SPLITS = "_splits"
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of each key column."""
+    keys = list(keys)
+    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
+# Largest number of rows one task orders on its own; bigger groups are cut
+# into value ranges.
+MAX_ROWS_PER_TASK = 1_000_000
+
+
+def plan_buckets(df: DataFrame, by: Sequence[str], max_rows: int = MAX_ROWS_PER_TASK, limit: int = 4096) -> int:
+    """How many value ranges the largest group of ``df`` needs so each holds about ``max_rows`` rows.
+
+    One small aggregate (the largest group size) reaches the driver.
+    """
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")) if by else df.agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    if largest <= max_rows:
+        return 1
+    return min(limit, 2 * math.ceil(largest / max_rows))
+
+
 def running_totals(
     df: DataFrame,
     order_col: str,
     sum_cols: Sequence[str],
     by: Sequence[str] = (),
     tiebreak: Sequence[str] = (),
-    buckets: int = 64,
+    buckets: int | None = None,
     accuracy: int = 10_000,
 ) -> DataFrame:
     """Add ``<c>_before`` and ``<c>_total`` for each column ``c`` of ``sum_cols``.
@@ -37,16 +63,20 @@ def running_totals(
     ``<c>_before`` sums ``c`` over the rows of the same ``by`` group that come
     earlier in ``(order_col, *tiebreak)`` order; ``<c>_total`` is the group sum.
     Rows with a NULL ``order_col`` are not ordered and must be removed first.
+    With ``buckets`` None the count is chosen by :func:`plan_buckets`: groups
+    that fit one task are ordered whole, larger ones by value range.
     """
     by = list(by)
     keys = by or [_GROUP]
     d = df if by else df.withColumn(_GROUP, F.lit(0))
+    if buckets is None:
+        buckets = plan_buckets(df, by)
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         splits = d.groupBy(*keys).agg(
             F.percentile_approx(F.col(order_col), probs, accuracy).alias(_SPLITS)
         )
-        d = d.join(splits, keys)
+        d = join_on_keys(d, splits, keys)
         d = d.withColumn(
             _BUCKET, F.size(F.filter(F.col(_SPLITS), lambda s: s < F.col(order_col)))
         ).drop(_SPLITS)
@@ -63,7 +93,7 @@ def running_totals(
         *[F.coalesce(F.sum(c).over(w_prev), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
         *[F.sum(c).over(w_all).alias(f"{c}_total") for c in sum_cols],
     )
-    d = d.join(offsets, [*keys, _BUCKET])
+    d = join_on_keys(d, offsets, [*keys, _BUCKET])
     w_in = (
         Window.partitionBy(*keys, _BUCKET)
         .orderBy(order_col, *tiebreak)
@@ -91,7 +121,7 @@ def exact_quantiles(
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
     column_name: str = "column_name",
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated percentiles of several columns, per group.
 
@@ -138,7 +168,7 @@ def exact_quantiles(
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
         outs.append((lo + (hi - lo) * frac).alias(name))
     q = q.select(*keys, *outs)
-    return groups.join(q, keys, "left").select(*keys, "n_values", *names)
+    return join_on_keys(groups, q, keys, "left").select(*keys, "n_values", *names)
 
 
 def approx_quantiles(
@@ -189,7 +219,7 @@ def seeded_hash(seed: int, key: str | Column) -> Column:
 
 
 def hash_rank(
-    df: DataFrame, key: str, seed: int, by: Sequence[str] = (), buckets: int = 256
+    df: DataFrame, key: str, seed: int, by: Sequence[str] = (), buckets: int | None = None
 ) -> DataFrame:
     """Add ``hash_rank`` (1-based) and ``group_rows``: a seeded random order per group.
 
@@ -206,7 +236,7 @@ def hash_rank(
 
 
 def ordered_position(
-    df: DataFrame, order_col: str, by: Sequence[str] = (), buckets: int = 64
+    df: DataFrame, order_col: str, by: Sequence[str] = (), buckets: int | None = None
 ) -> DataFrame:
     """Add ``position``: 1-based place in ascending ``order_col`` order, NULLs last.
 
@@ -219,9 +249,9 @@ def ordered_position(
     ranked = running_totals(nn, order_col, ["_n"], by=by, buckets=buckets)
     non_null = nn.groupBy(*by).agg(F.sum("_n").alias("_nn"))
     starts = ranked.select(*by, order_col, F.col("_n_before").alias("_start"))
-    d = df.join(starts, [*by, order_col], "left")
+    d = join_on_keys(df, starts, [*by, order_col], "left")
     if by:
-        d = d.join(non_null, by, "left")
+        d = join_on_keys(d, non_null, by, "left")
     else:
         d = d.crossJoin(F.broadcast(non_null))
     start = F.when(F.col(order_col).isNull(), F.coalesce(F.col("_nn"), F.lit(0))).otherwise(F.col("_start"))

@@ -228,7 +228,7 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
             F.count_if(F.col(label) != 1).alias("_neg"),
         )
     )
-    ranked = running_totals(per_score, "_s", ["_neg"], buckets=16)
+    ranked = running_totals(per_score, "_s", ["_neg"])
     m = ranked.agg(
         F.sum(F.col("_pos").cast("double") * (F.col("_neg_before").cast("double") + F.col("_neg") * 0.5)).alias("_u"),
         F.sum("_pos").alias("_n1"),
