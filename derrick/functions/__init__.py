@@ -8,6 +8,7 @@ from derrick.functions.numeric import (
     sum_or_zero,
 )
 from derrick.functions.binning import equal_width_bin, bin_lower_edge
+from derrick.functions.text import canonical_label
 
 __all__ = [
     "exact_mean",
@@ -17,4 +18,5 @@ __all__ = [
     "sum_or_zero",
     "equal_width_bin",
     "bin_lower_edge",
+    "canonical_label",
 ]

@@ -1,10 +1,14 @@
-"""Joins and calendars in time: look-ahead labels, time grids and gaps."""
+"""Joins and calendars in time: look-ahead labels, time grids, gaps and previous events."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from derrick.operators.ordering import join_on_keys
+
 
 def _hours(n: int):
     return F.make_dt_interval(F.lit(0), F.lit(n), F.lit(0), F.lit(0))
@@ -111,3 +115,37 @@ def hourly_coverage(df: DataFrame, key: str = "well_id", time_col: str = "ts") -
         (expected - F.col("hours_with_data")).cast("long").alias("missing_hours"),
         F.col("longest_gap").cast("long"),
     )
+
+
+def with_previous_time(
+    df: DataFrame,
+    by: Sequence[str],
+    time_col: str,
+    name: str = "prev_time",
+    tiebreak: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``name``: the time of the row just before this one in its ``by`` group.
+
+    Rows are ordered by ``(time_col, *tiebreak)``; the first row of a group
+    gets NULL, and a row tied in time with an earlier one gets that same time.
+    Rows with a NULL ``time_col`` get NULL and precede nobody. NULL keys form
+    a group of their own.
+
+    A window over a whole group would put a busy key's history in one task.
+    Rows are cut by calendar day instead: within a day the previous row comes
+    from a window over (group, day), and the first row of a day takes the last
+    time of the group's latest earlier day, from a table of one row per group
+    and day. A task holds at most one group's day.
+    """
+    by = list(by)
+    timed = df.filter(F.col(time_col).isNotNull()).withColumn("_day", F.to_date(F.col(time_col)))
+    days = timed.groupBy(*by, "_day").agg(F.max(time_col).alias("_day_last"))
+    carry = days.select(
+        *by, "_day", F.lag("_day_last").over(Window.partitionBy(*by).orderBy("_day")).alias("_carry")
+    )
+    within = Window.partitionBy(*by, "_day").orderBy(time_col, *tiebreak)
+    out = join_on_keys(timed, carry, [*by, "_day"]).withColumn(
+        name, F.coalesce(F.lag(time_col).over(within), F.col("_carry"))
+    )
+    untimed = df.filter(F.col(time_col).isNull()).withColumn(name, F.lit(None).cast(df.schema[time_col].dataType))
+    return out.drop("_day", "_carry").unionByName(untimed)

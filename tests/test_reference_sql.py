@@ -2,7 +2,7 @@
 
 import pytest
 
-from derrick.plans import forecast, logistics, production, pumps, quality
+from derrick.plans import forecast, logistics, performance, production, pumps, quality
 from derrick.streaming import aggregates
 from oracle import assert_same
 
@@ -44,6 +44,10 @@ CASES = [
     (pumps.classification_report_standin, pumps.CLASSIFICATION_REPORT_STANDIN_SQL),
     (forecast.target_dataset, forecast.TARGET_DATASET_SQL),
     (forecast.regression_metrics_standin, forecast.REGRESSION_METRICS_STANDIN_SQL),
+    (performance.target_attainment, performance.TARGET_ATTAINMENT_SQL),
+    (performance.well_decline_rate, performance.WELL_DECLINE_RATE_SQL),
+    (performance.telemetry_downtime_daily, performance.TELEMETRY_DOWNTIME_DAILY_SQL),
+    (performance.pump_mtbf, performance.PUMP_MTBF_SQL),
 ]
 
 
