@@ -26,10 +26,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from derrick.operators.ml import harmonic_c
+from derrick.operators.ml import harmonic_c, spread_rows
 from derrick.operators.ordering import exact_quantiles
 from derrick.sources.lake import shared_work_dir
 
+# Inputs with fewer complete rows than this per core are redistributed before
+# scoring; larger ones are scored in their own partitions.
+SPREAD_BELOW_ROWS_PER_CORE = 1_000_000
+
 _NODE_SCHEMA = T.StructType(
     [
         T.StructField("tree", T.IntegerType()),
@@ -153,9 +157,18 @@ def isolation_forest(
     candidates = complete.select(key, *[F.col(c).cast("double").alias(c) for c in cols], F.explode(offered).alias("tree"))
     w = Window.partitionBy("tree").orderBy(F.xxhash64(F.lit(seed + 1), F.col("tree"), F.col(key)), key)
     sample = candidates.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi).drop("_r", key)
+    # Trees are grown in parallel: an explicit count keeps adaptive execution
+    # from merging the small sample into one task.
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    sample = sample.repartition(max(1, min(trees, cores)), "tree")
     nodes = sample.groupBy("tree").applyInPandas(_grower(cols, depth, seed), _NODE_SCHEMA).toPandas()
     score_fn = F.pandas_udf(_scorer(nodes, trees, psi), T.DoubleType())
-    scored = df.withColumn(
+    # Scoring walks every tree for every row. A table small enough to sit in a
+    # few partitions is dealt over all cores first; a large one already
+    # arrives in many scan partitions and is scored where it lies.
+    source = spread_rows(df) if n < SPREAD_BELOW_ROWS_PER_CORE * cores else df
+    scored = source.withColumn(
         "iso_score",
         F.when(
             F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols)),

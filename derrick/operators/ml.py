@@ -183,6 +183,20 @@ def assemble(df: DataFrame, features: Sequence[str], output: str = "features") -
     )
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over one partition per core of the cluster (or per shuffle partition, if more).
+
+    Fitting and scoring a forest cost CPU per row, not bytes. Inputs that are
+    small on disk arrive in a few partitions (a single file, or shuffles that
+    adaptive execution merged by size), which would leave every pass of a
+    forest to a few cores. Adaptive execution keeps an explicit partition
+    count as given, and the count grows with the cluster.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 # Forests aggregate split statistics for many nodes per pass (1 GiB per
 # executor) and cache each row's node id, checkpointed to the shared folder,
 # so a deep forest needs fewer passes over the training rows.

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from derrick.functions import equal_width_bin
-from derrick.operators.ml import LinearFit, assemble, fit_forest_regressor, importance_rows, least_squares, random_split
+from derrick.operators.ml import (
+    LinearFit,
+    assemble,
+    fit_forest_regressor,
+    importance_rows,
+    least_squares,
+    random_split,
+    spread_rows,
+)
 from derrick.operators.stats import regression_metrics
 from derrick.plans.telemetry import daily_aggregates
 from derrick.sources.lake import shared_work_dir
@@ -85,11 +93,11 @@ def fit_forecast(dataset: DataFrame, seed: int = 42, trees: int = 200, max_depth
     split = split_of(dataset, seed).checkpoint(eager=True)
     train = split.filter(~F.col("is_test"))
     linear = least_squares(train, FEATURES, LABEL)
-    train_vec = assemble(train, FEATURES).select("features", LABEL).persist()
+    train_vec = spread_rows(assemble(train, FEATURES).select("features", LABEL)).persist()
     forest = fit_forest_regressor(train_vec, LABEL, trees=trees, max_depth=max_depth, seed=seed)
     train_mean = train.agg(F.avg(LABEL)).first()[0]
     train_vec.unpersist()
-    test = assemble(split.filter(F.col("is_test")), FEATURES)
+    test = assemble(spread_rows(split.filter(F.col("is_test"))), FEATURES)
     test = forest.transform(test).withColumnRenamed("prediction", "predicted_rf").drop("features")
     test = test.withColumn("predicted_lr", linear.predict())
     return ForecastModels(split, linear, forest, test, train_mean)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from derrick.functions import canonical_label, safe_ratio
 from derrick.operators.ordering import exact_quantiles, join_on_keys
 from derrick.operators.temporal import with_previous_time
+from derrick.sources.lake import shared_work_dir
 from derrick.sources.tables import read_table
 
 # The four failure categories of the pump failure log.
@@ -289,7 +290,10 @@ def mtbf_of(failures: DataFrame, repeat_minutes: int = 30) -> DataFrame:
     the median is exact (:func:`exact_quantiles`).
     """
     keys = ["pump_id", "fail_type"]
-    episodes = failure_episodes(failures, repeat_minutes)
+    # The episodes feed both the summary and the gaps; writing them once to
+    # the shared checkpoint folder runs their windows and joins a single time.
+    shared_work_dir(failures.sparkSession)
+    episodes = failure_episodes(failures, repeat_minutes).checkpoint(eager=True)
     gaps = with_previous_time(episodes, keys, "fail_ts").withColumn(
         "hours_between", F.timestamp_diff("SECOND", F.col("prev_time"), F.col("fail_ts")) / F.lit(3600.0)
     )

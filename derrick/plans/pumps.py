@@ -19,6 +19,7 @@ from derrick.operators.ml import (
     balanced_weights,
     fit_forest_classifier,
     positive_probability,
+    spread_rows,
     stratified_split as stratified_split_of,
 )
 from derrick.operators.ordering import ordered_position
@@ -211,10 +212,10 @@ def with_failure_probability(
     split = stratified_split_of(complete, "id", "pre_failure", 0.25, seed)
     split = assemble(split, SENSORS, "features")
     train = balanced_weights(split.filter(~F.col("is_test")), "pre_failure", "weight")
-    train = train.select("features", "pre_failure", "weight").persist()
+    train = spread_rows(train.select("features", "pre_failure", "weight")).persist()
     model = fit_forest_classifier(train, "pre_failure", weight_col="weight", trees=trees, max_depth=max_depth, seed=seed)
     train.unpersist()
-    scored = positive_probability(model.transform(split), "failure_proba")
+    scored = positive_probability(model.transform(spread_rows(split)), "failure_proba")
     keep = [c for c in labelled.columns]
     scored = scored.select(*keep, "failure_proba", "is_test")
     incomplete = labelled.filter(~_complete()).withColumns(
