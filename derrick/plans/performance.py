@@ -44,8 +44,9 @@ def target_attainment_of(production: DataFrame, targets: DataFrame) -> DataFrame
     """Per well and month: produced oil against the planned volume on the days that have both.
 
     A day counts when it has both a target and a reported volume (the latest
-    of each that carries one); target days without a report are counted apart and left
-    out of the ratio, so a missing report does not read as lost output.
+    of each that carries one); target days without a report are counted
+    apart and left out of the ratio, so a missing report does not read as
+    lost output.
     """
     plan = latest_by_id(targets, ["well_id", "target_date"], ["target_volume"]).filter(
         F.col("target_volume").isNotNull()

@@ -25,6 +25,7 @@ from derrick.operators.ml import (
 from derrick.operators.ordering import ordered_position
 from derrick.operators.stats import box_stats, classification_report, group_zscore, zscore_flag
 from derrick.operators.temporal import label_within_horizon
+from derrick.sources.lake import shared_work_dir
 from derrick.sources.tables import read_table
 
 SENSORS = ("vibration", "temperature", "current_a", "rpm")
@@ -267,8 +268,13 @@ def pump_risk(spark: SparkSession, root: str) -> DataFrame:
 
 def failure_report_of(scored: DataFrame) -> DataFrame:
     """Classification report and AUC of the failure model on its test rows."""
-    test = scored.filter(F.col("is_test") & F.col("failure_proba").isNotNull())
-    test = test.withColumn("predicted", (F.col("failure_proba") > 0.5).cast("int"))
+    test = scored.filter(F.col("is_test") & F.col("failure_proba").isNotNull()).select(
+        "pre_failure", (F.col("failure_proba") > 0.5).cast("int").alias("predicted"), "failure_proba"
+    )
+    # The report makes several passes (counts, the AUC's order statistics);
+    # writing the three columns once keeps the forest from scoring each time.
+    shared_work_dir(scored.sparkSession)
+    test = test.checkpoint(eager=True)
     return classification_report(test, "pre_failure", "predicted", "failure_proba")
 
 

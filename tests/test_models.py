@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from derrick.operators.isolation import isolation_forest
-from derrick.operators.ml import indicator_rows, least_squares, random_split, stratified_split
+from derrick.operators.ml import indicator_rows, least_squares, random_split, spread_rows, stratified_split
 from derrick.operators.stats import classification_report, regression_metrics
 from derrick.plans import forecast, logistics, pumps
 
@@ -61,6 +61,14 @@ def test_indicator_rows_drop_first_level(spark):
     assert got == [(1, "driver_B"), (1, "weather_rain"), (3, "weather_Rain"), (5, "driver_B"), (5, "weather_rain")]
 
 
+def test_spread_rows_uses_every_core_and_keeps_rows(spark):
+    one_part = spark.range(1000).coalesce(1)
+    spread = spread_rows(one_part)
+    sizes = [r[1] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= spark.sparkContext.defaultParallelism
+    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+
+
 def test_regression_metrics_constant_target(spark):
     df = spark.createDataFrame([(2.0, 2.0, 3.0), (2.0, 2.0, 1.0)], "y double, exact double, off double")
     rows = {r["name"]: r for r in regression_metrics(df, "y", {"exact": "exact", "off": "off"}).collect()}
