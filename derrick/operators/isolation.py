@@ -26,14 +26,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from derrick.operators.ml import harmonic_c, spread_rows
+from derrick.operators.ml import harmonic_c, spread_if_small
 from derrick.operators.ordering import exact_quantiles
 from derrick.sources.lake import shared_work_dir
 
-# Inputs with fewer complete rows than this per core are redistributed before
-# scoring; larger ones are scored in their own partitions.
-SPREAD_BELOW_ROWS_PER_CORE = 1_000_000
-
 _NODE_SCHEMA = T.StructType(
     [
         T.StructField("tree", T.IntegerType()),
@@ -167,7 +163,7 @@ def isolation_forest(
     # Scoring walks every tree for every row. A table small enough to sit in a
     # few partitions is dealt over all cores first; a large one already
     # arrives in many scan partitions and is scored where it lies.
-    source = spread_rows(df) if n < SPREAD_BELOW_ROWS_PER_CORE * cores else df
+    source = spread_if_small(df, n)
     scored = source.withColumn(
         "iso_score",
         F.when(

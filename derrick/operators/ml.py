@@ -197,6 +197,21 @@ def spread_rows(df: DataFrame) -> DataFrame:
     return df.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
+# Inputs with fewer rows than this per core are redistributed before scoring;
+# larger ones already come in many scan partitions and are scored in place.
+SPREAD_BELOW_ROWS_PER_CORE = 1_000_000
+
+
+def spread_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """:func:`spread_rows` for an input of ``rows`` rows small enough to sit in a few partitions, else ``df``.
+
+    A large input needs no extra shuffle of all its rows: it is read in many
+    partitions already.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return spread_rows(df) if rows < SPREAD_BELOW_ROWS_PER_CORE * cores else df
+
+
 # Forests aggregate split statistics for many nodes per pass (1 GiB per
 # executor) and cache each row's node id, checkpointed to the shared folder,
 # so a deep forest needs fewer passes over the training rows.

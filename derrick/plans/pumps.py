@@ -19,6 +19,7 @@ from derrick.operators.ml import (
     balanced_weights,
     fit_forest_classifier,
     positive_probability,
+    spread_if_small,
     spread_rows,
     stratified_split as stratified_split_of,
 )
@@ -202,7 +203,8 @@ def with_failure_probability(
     readings get NULL.
     """
     complete = labelled.filter(_complete())
-    positives = complete.filter(F.col("pre_failure") == 1).count()
+    counts = complete.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("pre_failure") == 1).alias("pos")).first()
+    total, positives = counts["n"], counts["pos"]
     if positives < min_positives:
         return labelled.withColumns(
             {
@@ -216,7 +218,7 @@ def with_failure_probability(
     train = spread_rows(train.select("features", "pre_failure", "weight")).persist()
     model = fit_forest_classifier(train, "pre_failure", weight_col="weight", trees=trees, max_depth=max_depth, seed=seed)
     train.unpersist()
-    scored = positive_probability(model.transform(spread_rows(split)), "failure_proba")
+    scored = positive_probability(model.transform(spread_if_small(split, total)), "failure_proba")
     keep = [c for c in labelled.columns]
     scored = scored.select(*keep, "failure_proba", "is_test")
     incomplete = labelled.filter(~_complete()).withColumns(
