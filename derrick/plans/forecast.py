@@ -19,6 +19,7 @@ from derrick.operators.ml import (
     importance_rows,
     least_squares,
     random_split,
+    spread_if_small,
     spread_rows,
 )
 from derrick.operators.stats import regression_metrics
@@ -97,7 +98,7 @@ def fit_forecast(dataset: DataFrame, seed: int = 42, trees: int = 200, max_depth
     forest = fit_forest_regressor(train_vec, LABEL, trees=trees, max_depth=max_depth, seed=seed)
     train_mean = train.agg(F.avg(LABEL)).first()[0]
     train_vec.unpersist()
-    test = assemble(spread_rows(split.filter(F.col("is_test"))), FEATURES)
+    test = assemble(spread_if_small(split.filter(F.col("is_test")), split.count()), FEATURES)
     test = forest.transform(test).withColumnRenamed("prediction", "predicted_rf").drop("features")
     test = test.withColumn("predicted_lr", linear.predict())
     return ForecastModels(split, linear, forest, test, train_mean)
