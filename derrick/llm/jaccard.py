@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from derrick.llm.common import RollingHash, connected_components, materialised, mixed, text_pieces
 
+#: At least so many fragments, so that each is a small part of the n-grams on few partitions too.
+MIN_FRAGMENTS = 64
 BLOCK_SETS = 512
 BLOCK_GRAMS = 500_000
 FRAGMENT_COLUMNS = 4096
@@ -208,7 +210,7 @@ def connecting_links(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[t
 
 
 def _blocks(sets: DataFrame) -> DataFrame:
-    """Pack sets (node, grams, label) into blocks of bounded size, sets of one label next to each other."""
+    """Pack sets (node, grams, region, label) into blocks of bounded size, sets of one region next to each other."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, held, size = TaskContext.get().partitionId() << 33, [], 0
@@ -221,7 +223,8 @@ def _blocks(sets: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"block": [number], "node": [node], "grams": [grams]}, schema=schema)
 
     schema = pa.schema([("block", pa.int64()), ("node", pa.int64()), ("grams", pa.binary())])
-    ordered = sets.repartitionByRange("label", "node").sortWithinPartitions("label", "node").select("node", "grams")
+    order = ["region", "label", "node"]
+    ordered = sets.repartitionByRange(*order).sortWithinPartitions(*order).select("node", "grams")
     return materialised(ordered.mapInArrow(pack, "block long, node long, grams binary"), "gram-blocks")
 
 
@@ -256,11 +259,13 @@ def _rare_grams(sets: DataFrame, percent: int) -> DataFrame:
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all sets (node, grams) whose Jaccard similarity is at least ``percent`` %.
 
-    Similar sets have a rare n-gram in common. Those n-grams first give sets a common label, so that similar ones stand
-    in one block, then they name the pairs of blocks to compare.
+    Similar sets have a rare n-gram in common. Sets that such n-grams connect form a region and stand in the same blocks
+    or in neighbouring ones; the n-grams then name the pairs of blocks to compare.
     """
     rare = _rare_grams(sets, percent)
-    blocks = _blocks(sets.join(rare.groupBy("node").agg(F.min("label").alias("label")), "node"))
+    regions = connected_components(rare.select(F.col("node").alias("a"), F.col("label").alias("b")))
+    placed = rare.groupBy("node").agg(F.min("label").alias("label")).join(regions, "node")
+    blocks = _blocks(sets.join(placed.withColumnRenamed("component", "region"), "node"))
     places = rare.select("node", "gram").join(blocks.select("node", "block"), "node").select("gram", "block").distinct()
     pairs = (
         places.join(places.select("gram", F.col("block").alias("other")), "gram")
@@ -294,7 +299,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, frag
     sets go by 64-bit hashes.
     """
     spark = documents.sparkSession
-    fragments = fragments or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fragments = fragments or max(MIN_FRAGMENTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     members = materialised(_sets(documents, size), "gram-sets")
     distinct = members.where("set_key IS NOT NULL").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     partly = shared_counts(documents, size, fragments).where("shared > 0")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from derrick.llm import jaccard, quality, warc
+from derrick.llm import jaccard, quality, repeats, warc
 from derrick.sources.lake import new_run_dir
 
 
@@ -23,3 +24,11 @@ def document_quality(spark: SparkSession, corpus: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document with its group of near copies: five-word n-grams, similarity of 80 % or more."""
     return jaccard.near_duplicates(spark.read.parquet(f"{corpus}/documents.parquet"))
+
+
+def documents_without_repeats(spark: SparkSession, corpus: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes or more that repeat in the corpus."""
+    documents = spark.read.parquet(f"{corpus}/documents.parquet").select("doc_id", "text")
+    return repeats.without_repeats(documents).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
