@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from derrick.llm import jaccard, quality
+from derrick.llm import jaccard, packing, quality, repeats
 from derrick.llm.common import materialised
 
 #: Documents that score below this are dropped.
 QUALITY_THRESHOLD = 0.3
+#: Bytes of a training sequence.
+SEQUENCE_BYTES = 8192
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,9 +31,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
 
 
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of 400 bytes or more that repeat anywhere out of the texts; every document stays."""
+    kept = repeats.without_repeats(docs, whole_characters=True)
+    text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
+    return kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Assign the documents to training sequences; none holds two documents of one source."""
+    return packing.pack(docs, SEQUENCE_BYTES)
+
+
 STAGES = [
     ("quality classifier", keep_good),
     ("n-gram Jaccard join", drop_near_copies),
+    ("suffix-array dedup", cut_repeats),
+    ("best-fit packing", pack_sequences),
 ]
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from derrick.llm import jaccard, quality, repeats, warc
+from derrick.llm import jaccard, lattice, packing, quality, repeats, tokens, topk, vectors, warc
 from derrick.sources.lake import new_run_dir
 
 
@@ -32,3 +34,34 @@ def documents_without_repeats(spark: SparkSession, corpus: str) -> DataFrame:
     return repeats.without_repeats(documents).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def nearest_vectors(spark: SparkSession, corpus: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    embeddings = spark.read.parquet(f"{corpus}/embeddings.parquet")
+    return topk.top_k(embeddings, embeddings.where("vec_id % 50 = 0"), 5)
+
+
+def document_token_counts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Words and greedy word pieces of every document, with the vocabulary in the folder that TOKENIZER_DIR names."""
+    pieces = tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return tokens.token_counts(spark.read.parquet(f"{corpus}/documents.parquet"), pieces)
+
+
+def near_duplicate_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every vector with its links to others of cosine 0.9 or more, and its group."""
+    return vectors.near_duplicate_vectors(spark.read.parquet(f"{corpus}/embeddings.parquet"), 0.9)
+
+
+def packed_documents(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every document's place in training sequences of 8192 bytes."""
+    return packing.pack(spark.read.parquet(f"{corpus}/documents.parquet"), 8192)
+
+
+def encoded_documents(spark: SparkSession, corpus: str) -> DataFrame:
+    """The piece ids of every document, and the digest of the text that they decode to."""
+    documents = spark.read.parquet(f"{corpus}/documents.parquet")
+    pieces = lattice.read_pieces(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return lattice.decode(lattice.encode(documents, pieces), pieces).select(
+        "doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256")
+    )

@@ -267,13 +267,31 @@ def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
     return whole.unionAll(ordered.mapInArrow(index, "text_key long, begin long, end long"))
 
 
-def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+def _character_spans(text: bytes, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans of UTF-8 bytes without the characters that they cover in part."""
+
+    def inside(at: int) -> bool:
+        return at < len(text) and text[at] & 0xC0 == 0x80
+
+    rows = []
+    for a, b in zip(begin, end, strict=True):
+        while inside(a):
+            a += 1
+        while inside(b):
+            b -= 1
+        if a < b:
+            rows.append((a, b))
+    return tuple(np.array(rows, np.int64).reshape(-1, 2).T)
+
+
+def without_repeats(documents: DataFrame, length: int = 400, whole_characters: bool = False) -> DataFrame:
     """``documents`` with every repeated passage cut out of their texts.
 
     A byte goes if a string of ``length`` bytes (UTF-8) that covers it also starts anywhere else, in the same document or
     another; overlapping ones count, and all are judged on the input. New columns, which replace existing ones of the same
     name: kept (binary, the remaining bytes), n_bytes, n_removed, n_spans (maximal runs removed). NULL texts count as
-    empty. Texts are compared by 64-bit hashes.
+    empty. With ``whole_characters``, a character that is repeated only in part stays, so that what is kept is valid
+    UTF-8. Texts are compared by 64-bit hashes.
     """
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     spans = repeated_passages(texts, length).groupBy("text_key").agg(F.collect_set(F.struct("begin", "end")).alias("_spans"))
@@ -290,6 +308,8 @@ def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
             t = (t or "").encode()
             begin, end = (np.array([s[c] for s in own], np.int64) for c in ("begin", "end")) if own is not None else ([], [])
             begin, end = merged(begin, end)
+            if whole_characters:
+                begin, end = _character_spans(t, begin, end)
             kept = b"".join(t[a:b] for a, b in zip([0, *end], [*begin, len(t)], strict=True))
             rows.append((kept, len(t), len(t) - len(kept), len(begin)))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
