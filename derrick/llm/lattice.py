@@ -15,10 +15,17 @@ from derrick.llm.common import materialised
 SPACE = "▁"
 #: A character without a piece costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
+#: What every piece of a byte-pair model costs on top of its rank, so that fewer pieces win.
+PIECE_COST = 1e6
 
 
 def read_pieces(spark: SparkSession, model_file: str) -> DataFrame:
-    """The table of pieces of a model: piece_id, piece, score, byte (the byte's value for byte pieces, else NULL)."""
+    """The table of pieces of a model: piece_id, piece, score, byte (the byte's value for byte pieces, else NULL).
+
+    The scores of a byte-pair model are merge ranks, whole numbers from 0 down, and no log probabilities: their sum would
+    favour many frequent short pieces. With such scores the path with the fewest pieces wins, then the one with the
+    highest sum. That is close to merging in order of rank, but not always the same.
+    """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
@@ -29,6 +36,8 @@ def read_pieces(spark: SparkSession, model_file: str) -> DataFrame:
             rows.append((i, None, 0.0, int(piece[3:5], 16)))
         elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
             rows.append((i, piece, model.get_score(i), None))
+    if all(score == int(score) for _, _, score, _ in rows):
+        rows = [(i, piece, score - PIECE_COST, byte) for i, piece, score, byte in rows]
     return spark.createDataFrame(rows, "piece_id int, piece string, score double, byte int")
 
 
