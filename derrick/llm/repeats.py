@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from derrick.llm.common import RollingHash, materialised, text_buffers
 
-GRAM = 64
+GRAM = 128
 PIECE = 1 << 21
-INDEX_BYTES = 1 << 22
+INDEX_BYTES = 1 << 19
 #: Anchors with more occurrences than this are used only where a window has no other, up to so many of them.
 FREQUENT = 1000
 MAX_FREQUENT = 100_000
@@ -111,39 +111,39 @@ def anchored_windows(column: pa.Array, length: int, frequent: np.ndarray) -> Ite
 
 
 def _suffix_order(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes in order; each suffix ends where its text ends, equal ones go by their position."""
+    """The starts of all suffixes in order; each suffix ends where its text ends, equal ones go by their position.
+
+    Suffixes are ordered by their first seven bytes, then by twice as many in each round, until no two share a rank or
+    the longest text is covered.
+    """
     n = len(data)
     left = ends - np.arange(n)
-    held = np.zeros(n + 8, np.uint64)
+    held = np.zeros(n + 8, np.int64)
     held[:n] = data
-    held[:n] += np.uint64(1)
-    key = np.zeros(n, np.uint64)
+    held[:n] += 1
+    key = np.zeros(n, np.int64)
     for i in range(7):
-        key = (key << np.uint64(9)) | np.where(left > i, held[i : i + n], np.uint64(0))
-    order = np.argsort(key, kind="stable")
-    known, longest = 7, int(left.max(initial=0))
+        key = (key << 9) | np.where(left > i, held[i : i + n], 0)
+    order = np.argsort(key)
     ordered = key[order]
     new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
     rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0)) + 1
+    known, longest = 7, int(left.max(initial=0))
     while known < longest:
         # Only suffixes that still share their rank are sorted again, within the places they hold.
-        tied = ~new | np.append(~new[1:], False)
-        places = np.flatnonzero(tied)
+        places = np.flatnonzero(~new | np.append(~new[1:], False))
         if not len(places):
             break
         suffixes = order[places]
-        ahead = np.minimum(suffixes + known, n - 1)
-        second = np.where(left[suffixes] > known, rank[ahead], 0)
-        first = rank[suffixes]
-        again = np.lexsort((suffixes, second, first))
-        order[places] = suffixes[again]
-        first, second = first[again], second[again]
-        apart = np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
+        pair = rank[suffixes] * (n + 1) + np.where(left[suffixes] > known, rank[np.minimum(suffixes + known, n - 1)], 0)
+        again = np.argsort(pair)
+        order[places], pair = suffixes[again], pair[again]
+        apart = np.concatenate([[True], pair[1:] != pair[:-1]])
         new[places] = apart
         rank[order[places]] = np.maximum.accumulate(np.where(apart, places, 0)) + 1
         known *= 2
-    return order
+    return np.argsort(rank * n + np.arange(n))
 
 
 def repeated_spans(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
