@@ -95,11 +95,13 @@ class IndicatorEncoding:
 
     model: object
     names: list[str]
-    output: str
+    outputs: list[str]
 
 
-def fit_indicators(df: DataFrame, cols: Sequence[str], output: str = "indicators") -> IndicatorEncoding:
-    """Fit a drop-first one-hot encoding of ``cols`` as one sparse vector column.
+def fit_indicators(df: DataFrame, cols: Sequence[str]) -> IndicatorEncoding:
+    """Fit a drop-first one-hot encoding of ``cols``, one sparse vector column each.
+
+    A column with fewer than two levels has no indicator and is left out.
 
     Levels are sorted by code point and the first dropped; NULL encodes as all
     zeros. The indexer orders levels descending so the first level takes the
@@ -118,13 +120,14 @@ def fit_indicators(df: DataFrame, cols: Sequence[str], output: str = "indicators
     for c, idx in zip(cols, indexers.stages):
         labels = [label[1:] for label in idx.labels]
         keep = list(range(len(labels) - 1))
+        if not keep:
+            continue
         stages.append(OneHotEncoder(inputCol=f"_{c}_idx", outputCol=f"_{c}_oh", dropLast=False))
         stages.append(VectorSlicer(inputCol=f"_{c}_oh", outputCol=f"_{c}_ind", indices=keep))
         names += [f"{c}_{labels[i]}" for i in keep]
         sliced.append(f"_{c}_ind")
-    stages.append(VectorAssembler(inputCols=sliced, outputCol=output))
     model = Pipeline(stages=stages).fit(df.drop(*[f"_{c}_lvl" for c in cols]))
-    return IndicatorEncoding(model, names, output)
+    return IndicatorEncoding(model, names, sliced)
 
 
 @dataclass
@@ -197,21 +200,6 @@ def spread_rows(df: DataFrame) -> DataFrame:
     return df.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
-# Inputs with fewer rows than this per core are redistributed before scoring;
-# larger ones already come in many scan partitions and are scored in place.
-SPREAD_BELOW_ROWS_PER_CORE = 1_000_000
-
-
-def spread_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """:func:`spread_rows` for an input of ``rows`` rows small enough to sit in a few partitions, else ``df``.
-
-    A large input needs no extra shuffle of all its rows: it is read in many
-    partitions already.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return spread_rows(df) if rows < SPREAD_BELOW_ROWS_PER_CORE * cores else df
-
-
 # Forests aggregate split statistics for many nodes per pass (1 GiB per
 # executor) and cache each row's node id, checkpointed to the shared folder,
 # so a deep forest needs fewer passes over the training rows.

@@ -28,25 +28,15 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of each key column."""
     keys = list(keys)
     renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys])
+    # The helper columns are never NULL; plain equality lets a window on them reuse the join's shuffle.
+    pairs = [(k, left[k], renamed[f"_rk_{k}"]) for k in keys]
+    cond = reduce(lambda a, b: a & b, [x == y if k in (_GROUP, _BUCKET) else x.eqNullSafe(y) for k, x, y in pairs])
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
-# Largest number of rows one task orders on its own; bigger groups are cut
-# into value ranges.
-MAX_ROWS_PER_TASK = 1_000_000
-
-
-def plan_buckets(df: DataFrame, by: Sequence[str], max_rows: int = MAX_ROWS_PER_TASK, limit: int = 4096) -> int:
-    """How many value ranges the largest group of ``df`` needs so each holds about ``max_rows`` rows.
-
-    One small aggregate (the largest group size) reaches the driver.
-    """
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")) if by else df.agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    if largest <= max_rows:
-        return 1
-    return min(limit, 2 * math.ceil(largest / max_rows))
+def default_buckets(df: DataFrame) -> int:
+    """How many value ranges a group is cut into: as many as the cluster has shuffle partitions, two at least."""
+    return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def running_totals(
@@ -57,21 +47,25 @@ def running_totals(
     tiebreak: Sequence[str] = (),
     buckets: int | None = None,
     accuracy: int = 10_000,
+    evenly: bool = False,
 ) -> DataFrame:
     """Add ``<c>_before`` and ``<c>_total`` for each column ``c`` of ``sum_cols``.
 
     ``<c>_before`` sums ``c`` over the rows of the same ``by`` group that come
     earlier in ``(order_col, *tiebreak)`` order; ``<c>_total`` is the group sum.
     Rows with a NULL ``order_col`` are not ordered and must be removed first.
-    With ``buckets`` None the count is chosen by :func:`plan_buckets`: groups
-    that fit one task are ordered whole, larger ones by value range.
+    Groups of any size take the same way: they are cut into ``buckets`` value
+    ranges (:func:`default_buckets` unless given). ``evenly`` says that
+    ``order_col`` is a 64-bit hash, whose ranges are known without a sketch.
     """
     by = list(by)
     keys = by or [_GROUP]
     d = df if by else df.withColumn(_GROUP, F.lit(0))
     if buckets is None:
-        buckets = plan_buckets(df, by)
-    if buckets > 1:
+        buckets = default_buckets(df)
+    if evenly:
+        d = d.withColumn(_BUCKET, F.shiftright((F.shiftright(order_col, 32) + F.lit(1 << 31)) * F.lit(buckets), 32))
+    elif buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         splits = d.groupBy(*keys).agg(
             F.percentile_approx(F.col(order_col), probs, accuracy).alias(_SPLITS)
@@ -227,7 +221,7 @@ def hash_rank(
     order depends only on the seed and the key values, not on partitioning.
     """
     d = df.withColumn("_h", seeded_hash(seed, key)).withColumn("_one", F.lit(1))
-    d = running_totals(d, "_h", ["_one"], by=by, tiebreak=[key], buckets=buckets)
+    d = running_totals(d, "_h", ["_one"], by=by, tiebreak=[key], buckets=buckets, evenly=True)
     return (
         d.withColumn("hash_rank", F.col("_one_before") + 1)
         .withColumnRenamed("_one_total", "group_rows")

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from derrick.functions import bin_lower_edge, equal_width_bin
 from derrick.operators.ordering import exact_quantiles, running_totals
@@ -23,6 +24,8 @@ def group_zscore(df: DataFrame, by: str, cols: Sequence[str], prefix: str = "z_"
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c)
+        if isinstance(df.schema[c].dataType, IntegralType):
+            x = x.cast("decimal(10,0)")  # squares and products of 64-bit sums would overflow
         aggs += [
             F.count(x).alias(f"_n{i}"),
             F.sum(x).alias(f"_s{i}"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from derrick.operators.ordering import join_on_keys
@@ -14,6 +14,19 @@ def _hours(n: int):
     return F.make_dt_interval(F.lit(0), F.lit(n), F.lit(0), F.lit(0))
 
 
+def hour_number(time: Column) -> Column:
+    """Whole hours from 1970 to ``time``, a timestamp without time zone, on a clock without daylight saving."""
+    since = time.cast("timestamp_ntz") - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = since.cast("interval second").cast("decimal(20,6)")
+    return F.floor(seconds / 3600).cast("long")
+
+
+def hour_start(number: Column) -> Column:
+    """The timestamp without time zone at which hour ``number`` begins."""
+    hours = F.make_dt_interval(F.lit(0), number.cast("int"), F.lit(0), F.lit(0))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + hours
+
+
 def label_within_horizon(
     readings: DataFrame,
     events: DataFrame,
@@ -29,45 +42,28 @@ def label_within_horizon(
     a reading with a NULL key or time gets 0, and events with a NULL key or
     time are ignored.
 
-    The range join is made an equi-join on (key, hour): each event is spread
-    over the at most ``horizon_hours + 1`` clock hours its window touches, and
-    a reading can only match events listed under its own hour. No key's whole
-    history meets in one task however many readings or events it has, the
-    exact range test runs as the join's residual condition, and an existence
-    join never repeats a reading.
+    Events are grouped by key and clock hour: each is listed under the at most ``horizon_hours + 1`` hours its window
+    touches, and a reading is tested only against the distinct event times of its own hour. The join has one row per
+    key and hour on the right, so it never repeats a reading, and no key's whole history meets in one task.
     """
-    horizon = _hours(horizon_hours)
     spread = (
         events.filter(F.col(key).isNotNull() & F.col(event_time).isNotNull())
         .select(
             F.col(key).alias("_ekey"),
             F.col(event_time).alias("_etime"),
             F.explode(
-                F.sequence(
-                    F.date_trunc("hour", F.col(event_time) - horizon),
-                    F.date_trunc("hour", F.col(event_time)),
-                    _hours(1),
-                )
+                F.sequence(hour_number(F.col(event_time)) - F.lit(horizon_hours), hour_number(F.col(event_time)))
             ).alias("_ehour"),
         )
-        .distinct()
+        .groupBy("_ekey", "_ehour")
+        .agg(F.collect_set("_etime").alias("_etimes"))
     )
-    spark = readings.sparkSession
-    return spark.sql(
-        f"""
-        SELECT r.*,
-               CAST(CASE WHEN EXISTS (
-                   SELECT 1 FROM {{events}} e
-                   WHERE e._ekey = r.{key}
-                     AND e._ehour = date_trunc('hour', r.{time_col})
-                     AND e._etime - make_dt_interval(0, {int(horizon_hours)}, 0, 0) <= r.{time_col}
-                     AND r.{time_col} <= e._etime
-               ) THEN 1 ELSE 0 END AS INT) AS {label}
-        FROM {{readings}} r
-        """,
-        readings=readings,
-        events=spread,
+    hour = hour_number(F.col(time_col))
+    joined = readings.withColumn("_hour", hour).join(
+        spread, (F.col(key) == F.col("_ekey")) & (F.col("_hour") == F.col("_ehour")), "left"
     )
+    covered = F.exists("_etimes", lambda e: (e - _hours(horizon_hours) <= F.col(time_col)) & (F.col(time_col) <= e))
+    return joined.select(*readings.columns, F.coalesce(covered, F.lit(False)).cast("int").alias(label))
 
 
 def time_grid(entities: DataFrame, start, end, step_hours: int = 24, time_name: str = "ts") -> DataFrame:
@@ -88,32 +84,26 @@ def hourly_coverage(df: DataFrame, key: str = "well_id", time_col: str = "ts") -
     """
     hours = (
         df.filter(F.col(key).isNotNull() & F.col(time_col).isNotNull())
-        .select(key, F.date_trunc("hour", F.col(time_col)).alias("_hour"))
+        .select(key, hour_number(F.col(time_col)).alias("_hour"))
         .distinct()
     )
-    w = Window.partitionBy(key).orderBy("_hour")
-    gaps = hours.withColumn(
-        "_gap",
-        F.coalesce(
-            F.timestamp_diff("HOUR", F.col("_hour"), F.lead("_hour").over(w)) - F.lit(1),
-            F.lit(0),
-        ),
-    )
+    following = F.lead("_hour").over(Window.partitionBy(key).orderBy("_hour"))
+    gaps = hours.withColumn("_gap", F.coalesce(following - F.col("_hour") - 1, F.lit(0)))
     out = gaps.groupBy(key).agg(
-        F.min("_hour").alias("first_hour"),
-        F.max("_hour").alias("last_hour"),
+        F.min("_hour").alias("_first"),
+        F.max("_hour").alias("_last"),
         F.count(F.lit(1)).alias("hours_with_data"),
         F.max("_gap").alias("longest_gap"),
     )
-    expected = F.timestamp_diff("HOUR", F.col("first_hour"), F.col("last_hour")) + F.lit(1)
+    expected = F.col("_last") - F.col("_first") + 1
     return out.select(
         key,
-        "first_hour",
-        "last_hour",
-        expected.cast("long").alias("expected_hours"),
-        F.col("hours_with_data").cast("long"),
-        (expected - F.col("hours_with_data")).cast("long").alias("missing_hours"),
-        F.col("longest_gap").cast("long"),
+        hour_start(F.col("_first")).alias("first_hour"),
+        hour_start(F.col("_last")).alias("last_hour"),
+        expected.alias("expected_hours"),
+        "hours_with_data",
+        (expected - F.col("hours_with_data")).alias("missing_hours"),
+        "longest_gap",
     )
 
 

@@ -19,12 +19,11 @@ from derrick.operators.ml import (
     importance_rows,
     least_squares,
     random_split,
-    spread_if_small,
     spread_rows,
 )
 from derrick.operators.stats import regression_metrics
 from derrick.plans.telemetry import daily_aggregates
-from derrick.sources.lake import shared_work_dir
+from derrick.sources.lake import new_run_dir, publish_mart, replace_mart, shared_work_dir
 from derrick.sources.tables import read_table
 
 FEATURES = ("avg_pressure", "avg_temperature", "avg_power", "total_runtime", "total_downtime")
@@ -98,7 +97,7 @@ def fit_forecast(dataset: DataFrame, seed: int = 42, trees: int = 200, max_depth
     forest = fit_forest_regressor(train_vec, LABEL, trees=trees, max_depth=max_depth, seed=seed)
     train_mean = train.agg(F.avg(LABEL)).first()[0]
     train_vec.unpersist()
-    test = assemble(spread_if_small(split.filter(F.col("is_test")), split.count()), FEATURES)
+    test = assemble(split.filter(F.col("is_test")), FEATURES)
     test = forest.transform(test).withColumnRenamed("prediction", "predicted_rf").drop("features")
     test = test.withColumn("predicted_lr", linear.predict())
     return ForecastModels(split, linear, forest, test, train_mean)
@@ -126,9 +125,12 @@ def forest_target_model(spark: SparkSession, root: str) -> DataFrame:
     return m.test.select("target_id", "well_id", "date", F.col(LABEL).alias("actual"), F.col("predicted_rf").alias("predicted"))
 
 
-def target_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """The forecast mart."""
-    return forecast_mart(fit_forecast(target_dataset(spark, root)))
+def target_forecast(spark: SparkSession, root: str, marts_root: str | None = None) -> DataFrame:
+    """Publish the forecast mart and its metrics, and return the forecast."""
+    marts_root = marts_root or new_run_dir(spark, "marts")
+    mart = replace_mart(forecast_mart(fit_forecast(target_dataset(spark, root))), "mart_ml_forecast", marts_root)
+    publish_mart(metrics_of(mart), marts_root, "mart_ml_metrics")
+    return mart
 
 
 def metrics_of(mart: DataFrame) -> DataFrame:

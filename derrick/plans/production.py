@@ -18,6 +18,7 @@ from derrick.plans.telemetry import (
     daily_aggregates,
     downtime_pct,
 )
+from derrick.sources.lake import new_run_dir, replace_mart, write_snapshot
 from derrick.sources.tables import read_table
 
 
@@ -30,9 +31,9 @@ def daily_production(production: DataFrame) -> DataFrame:
     )
 
 
-def mart_daily_production(spark: SparkSession, root: str) -> DataFrame:
+def mart_daily_production(spark: SparkSession, root: str, marts_root: str | None = None) -> DataFrame:
     """Daily field totals over all production rows."""
-    return daily_production(read_table(spark, root, "production"))
+    return replace_mart(daily_production(read_table(spark, root, "production")), "mart_daily_production", marts_root)
 
 
 MART_DAILY_PRODUCTION_SQL = """
@@ -101,9 +102,10 @@ def well_kpi_all(wells: DataFrame, production: DataFrame, telemetry: DataFrame,
     )
 
 
-def mart_well_kpi_all(spark: SparkSession, root: str) -> DataFrame:
+def mart_well_kpi_all(spark: SparkSession, root: str, marts_root: str | None = None) -> DataFrame:
     """Nightly well KPI, each fact aggregated on its own."""
-    return well_kpi_all(*(read_table(spark, root, t) for t in ("wells", "production", "telemetry")))
+    kpi = well_kpi_all(*(read_table(spark, root, t) for t in ("wells", "production", "telemetry")))
+    return replace_mart(kpi, "mart_well_kpi_all", marts_root)
 
 
 def mart_well_kpi_all_fanout(spark: SparkSession, root: str) -> DataFrame:
@@ -200,9 +202,10 @@ def _analysis_inputs(spark: SparkSession, root: str):
     return cleaned
 
 
-def mart_well_kpi(spark: SparkSession, root: str) -> DataFrame:
+def mart_well_kpi(spark: SparkSession, root: str, marts_root: str | None = None) -> DataFrame:
     """Analysts' well KPI over cleaned telemetry."""
-    return well_kpi(read_table(spark, root, "wells"), read_table(spark, root, "production"), _analysis_inputs(spark, root))
+    kpi = well_kpi(read_table(spark, root, "wells"), read_table(spark, root, "production"), _analysis_inputs(spark, root))
+    return replace_mart(kpi, "mart_well_kpi", marts_root)
 
 
 def production_telemetry(production: DataFrame, cleaned_telemetry: DataFrame) -> DataFrame:
@@ -214,9 +217,10 @@ def production_telemetry(production: DataFrame, cleaned_telemetry: DataFrame) ->
     )
 
 
-def mart_production_telemetry(spark: SparkSession, root: str) -> DataFrame:
+def mart_production_telemetry(spark: SparkSession, root: str, marts_root: str | None = None) -> DataFrame:
     """Production with cleaned daily telemetry; matched rows only."""
-    return production_telemetry(read_table(spark, root, "production"), _analysis_inputs(spark, root))
+    rows = production_telemetry(read_table(spark, root, "production"), _analysis_inputs(spark, root))
+    return replace_mart(rows, "mart_production_telemetry", marts_root)
 
 
 CORRELATED_COLUMNS = ("oil_volume", "avg_pressure", "avg_temperature", "avg_power")
@@ -297,10 +301,17 @@ def trim_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def telemetry_daily_lake(spark: SparkSession, root: str) -> DataFrame:
+def telemetry_daily_lake(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Cleaned daily telemetry per well, as the lake stores it."""
     cleaned, _ = clean_for_lake(read_table(spark, root, "telemetry"))
-    return daily_aggregates(cleaned, with_ratio=True)
+    return _landed(daily_aggregates(cleaned, with_ratio=True), "telemetry_daily", lake_root)
+
+
+def _landed(df: DataFrame, name: str, lake_root: str | None) -> DataFrame:
+    """Write ``df`` as the lake dataset ``name`` and read it back."""
+    path = f"{lake_root or new_run_dir(df.sparkSession, 'lake')}/{name}"
+    write_snapshot(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def approx_trim_telemetry_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -325,9 +336,10 @@ def production_with_daily(production: DataFrame, daily: DataFrame) -> DataFrame:
     return production.join(d, cond, "left").drop("_well_id")
 
 
-def mart_production_lake(spark: SparkSession, root: str) -> DataFrame:
+def mart_production_lake(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Production rows with the cleaned daily telemetry of the lake."""
-    return production_with_daily(read_table(spark, root, "production"), telemetry_daily_lake(spark, root))
+    daily = telemetry_daily_lake(spark, root, lake_root)
+    return _landed(production_with_daily(read_table(spark, root, "production"), daily), "mart_production", lake_root)
 
 
 # Sequential trims in SQL: each pass takes its bounds from the previous pass's rows.

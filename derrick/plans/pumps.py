@@ -19,14 +19,13 @@ from derrick.operators.ml import (
     balanced_weights,
     fit_forest_classifier,
     positive_probability,
-    spread_if_small,
     spread_rows,
     stratified_split as stratified_split_of,
 )
 from derrick.operators.ordering import ordered_position
 from derrick.operators.stats import box_stats, classification_report, group_zscore, zscore_flag
 from derrick.operators.temporal import label_within_horizon
-from derrick.sources.lake import shared_work_dir
+from derrick.sources.lake import replace_mart, shared_work_dir
 from derrick.sources.tables import read_table
 
 SENSORS = ("vibration", "temperature", "current_a", "rpm")
@@ -203,9 +202,8 @@ def with_failure_probability(
     readings get NULL.
     """
     complete = labelled.filter(_complete())
-    counts = complete.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("pre_failure") == 1).alias("pos")).first()
-    total, positives = counts["n"], counts["pos"]
-    if positives < min_positives:
+    counts = complete.agg(F.count_if(F.col("pre_failure") == 1).alias("pos")).first()
+    if counts["pos"] < min_positives:
         return labelled.withColumns(
             {
                 "failure_proba": F.when(_complete(), F.col("iso_anomaly").cast("double")),
@@ -218,7 +216,7 @@ def with_failure_probability(
     train = spread_rows(train.select("features", "pre_failure", "weight")).persist()
     model = fit_forest_classifier(train, "pre_failure", weight_col="weight", trees=trees, max_depth=max_depth, seed=seed)
     train.unpersist()
-    scored = positive_probability(model.transform(spread_if_small(split, total)), "failure_proba")
+    scored = positive_probability(model.transform(split), "failure_proba")
     keep = [c for c in labelled.columns]
     scored = scored.select(*keep, "failure_proba", "is_test")
     incomplete = labelled.filter(~_complete()).withColumns(
@@ -256,16 +254,16 @@ ANOMALY_COLUMNS = (
 )
 
 
-def pump_anomalies(spark: SparkSession, root: str) -> DataFrame:
+def pump_anomalies(spark: SparkSession, root: str, marts_root: str | None = None) -> DataFrame:
     """The anomaly mart: every reading with both flags, its label and its failure probability."""
     readings, failures = _inputs(spark, root)
-    return score_readings(readings, failures).select(*ANOMALY_COLUMNS)
+    return replace_mart(score_readings(readings, failures).select(*ANOMALY_COLUMNS), "mart_anomalies", marts_root)
 
 
-def pump_risk(spark: SparkSession, root: str) -> DataFrame:
+def pump_risk(spark: SparkSession, root: str, marts_root: str | None = None) -> DataFrame:
     """The risk mart over the anomaly mart."""
     readings, failures = _inputs(spark, root)
-    return risk_table(score_readings(readings, failures))
+    return replace_mart(risk_table(score_readings(readings, failures)), "mart_pump_risk", marts_root)
 
 
 def failure_report_of(scored: DataFrame) -> DataFrame:

@@ -33,6 +33,12 @@ def quality_gate_report(spark: SparkSession, root: str) -> DataFrame:
     return null_gate_report(tables).drop("_order", "_pos")
 
 
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """The gate's report of a run that may go on; a column over half NULL raises :class:`QualityGateError`."""
+    run_quality_gate(spark, root)
+    return quality_gate_report(spark, root)
+
+
 def run_quality_gate(spark: SparkSession, root: str) -> list:
     """Evaluate the gate and raise :class:`QualityGateError` when a column is over half NULL."""
     tables = {t: read_table(spark, root, t) for t in GATE_TABLES}

@@ -82,7 +82,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
+def completed_versions(spark: SparkSession, path: str) -> list[str]:
     """Completed version folders under ``path``, oldest first."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
@@ -97,22 +97,43 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(done)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``."""
+    fs, hpath = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def new_version() -> str:
+    """The folder name of a version that is newer than all before it."""
+    return f"{_VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def publish_mart(df: DataFrame, root: str, name: str) -> str:
     """Publish ``df`` as the new version of mart ``name`` under ``root``.
 
     Returns the folder written. The version becomes visible to
     :func:`read_mart` only once Spark has committed it completely.
     """
-    version = f"{_VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    path = f"{root.rstrip('/')}/{name}/{version}"
+    path = f"{root.rstrip('/')}/{name}/{new_version()}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def replace_mart(df: DataFrame, name: str, marts_root: str | None = None) -> DataFrame:
+    """Publish ``df`` as mart ``name`` and return the published rows.
+
+    Without ``marts_root`` the mart goes to a fresh folder under the shared work folder.
+    """
+    spark = df.sparkSession
+    marts_root = marts_root or new_run_dir(spark, "marts")
+    publish_mart(df, marts_root, name)
+    return read_mart(spark, marts_root, name)
+
+
 def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The newest completely written version of mart ``name``."""
     base = f"{root.rstrip('/')}/{name}"
-    versions = _versions(spark, base)
+    versions = completed_versions(spark, base)
     if not versions:
         raise FileNotFoundError(f"mart {name!r} has no published version under {root}")
     return spark.read.parquet(f"{base}/{versions[-1]}")

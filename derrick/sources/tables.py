@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from derrick.sources.schemas import PRIMARY_KEYS, SCHEMAS, conform
 
@@ -92,11 +92,8 @@ def _read_schema(spark: SparkSession, root: str, table: str):
     if path.endswith(".parquet"):
         return SCHEMAS[table]
     inferred = spark.read.parquet(path).schema
-    extra = [f for f in inferred.fields if f.name not in SCHEMAS[table].fieldNames()]
-    schema = SCHEMAS[table]
-    for f in extra:
-        schema = schema.add(f)
-    return schema
+    declared = SCHEMAS[table]
+    return StructType([*declared.fields, *(f for f in inferred.fields if f.name not in declared.fieldNames())])
 
 
 def read_tables(spark: SparkSession, source: str | JdbcSource, tables=None) -> dict[str, DataFrame]:
@@ -107,8 +104,3 @@ def read_tables(spark: SparkSession, source: str | JdbcSource, tables=None) -> d
 def scan_query(spark: SparkSession, source: JdbcSource, sql: str) -> DataFrame:
     """Have the database evaluate ``sql`` and read its (small) result."""
     return source.reader(spark).option("query", sql).load()
-
-
-def with_day(df: DataFrame, time_col: str, name: str = "date") -> DataFrame:
-    """Add the calendar day of ``time_col`` (a date or a timestamp) as ``name``."""
-    return df.withColumn(name, F.to_date(F.col(time_col)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from derrick.sources.lake import new_run_dir, read_mart
 from derrick.sources.schemas import SCHEMAS
 from derrick.sources.tables import _table_path
-from derrick.streaming.sinks import upsert_by_day, upsert_small_mart
+from derrick.streaming.sinks import read_days, upsert_by_day, upsert_small_mart
 
 
 def stream_table(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -122,7 +122,7 @@ def telemetry_daily_stream(spark: SparkSession, root: str, work_dir: str | None
     """Per well-day telemetry aggregates maintained from a stream; returns the sink's rows."""
     work_dir = work_dir or new_run_dir(spark, "telemetry-daily-stream")
     run_telemetry_daily_stream(spark, root, f"{work_dir}/sink", f"{work_dir}/checkpoint")
-    return spark.read.parquet(f"{work_dir}/sink").select(*TELEMETRY_STREAM_COLUMNS)
+    return read_days(spark, f"{work_dir}/sink").select(*TELEMETRY_STREAM_COLUMNS)
 
 
 # The batch result the telemetry stream converges to, in SQL.

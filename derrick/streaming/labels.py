@@ -10,7 +10,7 @@ therefore
 2. collects the calendar days the batch touches: the days of its readings and
    the (at most three) days each new failure's window covers;
 3. relabels every reading of those days, old and new, against the whole
-   failure log, and rewrites only those day folders of the sink.
+   failure log, and writes those days as a new version.
 
 Labels of other days cannot change, so the sink always equals the batch
 labelling of everything that has arrived. A replayed batch rewrites the same
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from derrick.operators.temporal import label_within_horizon
 from derrick.sources.lake import new_run_dir, shared_work_dir
-from derrick.sources.tables import path_exists
 from derrick.streaming.aggregates import stream_table
+from derrick.streaming.sinks import read_days, write_days
 
 
 def _events(spark: SparkSession, root: str, max_files: int | None) -> DataFrame:
@@ -68,13 +68,12 @@ def apply_batch(batch: DataFrame, batch_id: int, sink: str, horizon_hours: int =
         cond = F.col("date").isin(dated) if dated else F.lit(False)
         if len(dated) < len(days):
             cond = cond | F.col("date").isNull()
-        rows = readings
-        if path_exists(spark, labels):
-            old = spark.read.parquet(labels).filter(cond).select("id", "pump_id", "ts")
+        rows, old = readings, read_days(spark, labels)
+        if old is not None:
+            old = old.filter(cond).select("id", "pump_id", "ts")
             rows = old.join(readings.select("id"), "id", "left_anti").unionByName(readings)
         out = label_within_horizon(rows, failures, horizon_hours=horizon_hours)
-        out = out.withColumn("date", F.to_date("ts")).checkpoint(eager=True)
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(labels)
+        write_days(out.withColumn("date", F.to_date("ts")), labels)
     batch.unpersist()
 
 
@@ -94,7 +93,7 @@ def run_label_stream(
 
 def read_labels(spark: SparkSession, sink: str) -> DataFrame:
     """The label sink's rows: id, pump_id, ts, pre_failure."""
-    return spark.read.parquet(f"{sink}/labels").select("id", "pump_id", "ts", "pre_failure")
+    return read_days(spark, f"{sink}/labels").select("id", "pump_id", "ts", "pre_failure")
 
 
 def pre_failure_labels_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from derrick.sources.lake import publish_mart, read_mart, shared_work_dir
-from derrick.sources.tables import path_exists
+from derrick.sources.lake import completed_versions, list_folders, new_version, publish_mart, read_mart
 
 
 def _same_key(a: DataFrame, b: DataFrame, keys: Sequence[str]):
@@ -32,31 +31,36 @@ def upsert_small_mart(updates: DataFrame, root: str, name: str, keys: Sequence[s
     publish_mart(merged, root, name)
 
 
+def write_days(rows: DataFrame, path: str, day_col: str = "date") -> None:
+    """Write whole days of a table as a new version; older versions of those days are left as they are.
+
+    A version counts only once Spark has committed it, so a stop at any point leaves the days as they were before.
+    """
+    rows.write.partitionBy(day_col).parquet(f"{path}/{new_version()}")
+
+
+def read_days(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of every day of a table written by :func:`write_days`; None before the first one."""
+    newest = {}
+    for version in completed_versions(spark, path):
+        for day in list_folders(spark, f"{path}/{version}"):
+            newest[day] = f"{path}/{version}/{day}"
+    if not newest:
+        return None
+    return spark.read.option("basePath", path).parquet(*newest.values()).drop("version")
+
+
 def upsert_by_day(updates: DataFrame, path: str, keys: Sequence[str], day_col: str = "date") -> None:
-    """Merge ``updates`` into a day-partitioned Parquet table, rewriting only the days they touch.
+    """Merge ``updates`` into a table kept by :func:`write_days`, writing only the days they touch.
 
-    The touched days (one value per calendar day) are collected; the old rows
-    of those days that ``updates`` does not replace are read, the merged days
-    are written to the shared checkpoint folder to cut the read of the target
-    from the write, and then replace those day folders in place.
+    The old rows of the touched days that ``updates`` does not replace are written again beside the new ones.
     """
-    spark: SparkSession = updates.sparkSession
-    shared_work_dir(spark)
-    if path_exists(spark, path):
-        days = [r[0] for r in updates.select(day_col).distinct().collect()]
-        dated = [d for d in days if d is not None]
-        cond = F.col(day_col).isin(dated) if dated else F.lit(False)
-        if len(dated) < len(days):
-            cond = cond | F.col(day_col).isNull()
-        old = spark.read.parquet(path).filter(cond)
-        kept = old.join(updates.select(*keys), _same_key(old, updates, keys), "left_anti")
-        merged = kept.unionByName(updates.select(*old.columns))
-    else:
-        merged = updates
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
-        .parquet(path)
-    )
+    old = read_days(updates.sparkSession, path)
+    if old is not None:
+        same_day = old[day_col].eqNullSafe(F.col("_day"))
+        days = F.broadcast(updates.select(F.col(day_col).alias("_day")).distinct())
+        old = old.join(days, same_day, "left_semi")
+        updates = old.join(updates.select(*keys), _same_key(old, updates, keys), "left_anti").unionByName(
+            updates.select(*old.columns)
+        )
+    write_days(updates, path, day_col)
