@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from derrick.llm.common import RollingHash, materialised, text_buffers
@@ -218,7 +218,10 @@ def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
     found = texts.select("text_key", "text").mapInArrow(
         read, "h long, c long, text_key long, at long, windows long, inner boolean"
     )
-    runs = materialised(found.groupBy(*names).agg(F.count("*").alias("n")), "anchors")
+    # Copies of a text are one row from here on, and anchors that occur once go before anything else is done.
+    held = F.sum("n").over(Window.partitionBy("h"))
+    runs = found.groupBy(*names).agg(F.count("*").alias("n")).withColumn("held", held)
+    runs = materialised(runs.where("held > 1 OR inner").drop("held"), "anchors")
     kinds = runs.groupBy("h", "c").agg(
         F.sum("n").alias("n"), F.min(F.struct("text_key", "at", "windows")).alias("one"), F.max("inner").alias("inner")
     )
