@@ -26,9 +26,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest doc_id."""
-    groups = jaccard.near_duplicates(docs).where("doc_id = component_id OR doc_id IS NULL")
-    return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one document of each group of near copies, the one with the smallest doc_id; rows without an id stay."""
+    kept = jaccard.near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    named = docs.where("doc_id IS NOT NULL").join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    return named.unionAll(docs.where("doc_id IS NULL"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
