@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from derrick.operators.ml import harmonic_c
 from derrick.operators.ordering import exact_quantiles
 from derrick.sources.lake import shared_work_dir
 
@@ -177,6 +176,3 @@ def isolation_forest(
     return scored.withColumn(
         "iso_anomaly", F.coalesce((F.col("iso_score") > F.lit(threshold)).cast("int"), F.lit(0))
     )
-
-
-__all__ = ["isolation_forest", "harmonic_c"]

@@ -7,7 +7,6 @@ centered cross-products; forests are MLlib's, grown on the executors.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -282,12 +281,3 @@ def importance_rows(spark, names: Sequence[str], importances) -> DataFrame:
     return spark.createDataFrame(
         [(n, float(v)) for n, v in zip(names, vals)], "feature string, importance double"
     )
-
-
-def harmonic_c(m: int) -> float:
-    """Average path length of an unsuccessful search in a binary tree of m points."""
-    if m <= 1:
-        return 0.0
-    if m == 2:
-        return 1.0
-    return 2.0 * (math.log(m - 1) + 0.5772156649) - 2.0 * (m - 1) / m
