@@ -8,7 +8,7 @@ from derrick.functions.numeric import (
     sum_or_zero,
 )
 from derrick.functions.binning import equal_width_bin, bin_lower_edge
-from derrick.functions.text import canonical_label
+from derrick.functions.text import canonical_label, trimmed
 
 __all__ = [
     "exact_mean",
@@ -19,4 +19,5 @@ __all__ = [
     "equal_width_bin",
     "bin_lower_edge",
     "canonical_label",
+    "trimmed",
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -13,9 +13,13 @@ from derrick.functions import bin_lower_edge, equal_width_bin
 from derrick.operators.ordering import exact_quantiles, running_totals
 
 
-def group_zscore(df: DataFrame, by: str, cols: Sequence[str], prefix: str = "z_") -> DataFrame:
+def group_zscore(
+    df: DataFrame, by: str, cols: Sequence[str], prefix: str = "z_", among: Column | None = None
+) -> DataFrame:
     """Add ``z_<col>`` = (value - group mean) / group population deviation.
 
+    Mean and deviation are those of the rows where ``among`` holds, all rows by default.
+
     The moments are exact sums of the stored decimals, aggregated per group
     with map-side partial aggregation and joined back on the group key (one
     row per group), so no group's history has to meet in one task. z is NULL
@@ -26,6 +30,8 @@ def group_zscore(df: DataFrame, by: str, cols: Sequence[str], prefix: str = "z_"
         x = F.col(c)
         if isinstance(df.schema[c].dataType, IntegralType):
             x = x.cast("decimal(10,0)")  # squares and products of 64-bit sums would overflow
+        if among is not None:
+            x = F.when(among, x)
         aggs += [
             F.count(x).alias(f"_n{i}"),
             F.sum(x).alias(f"_s{i}"),

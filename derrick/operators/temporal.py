@@ -66,6 +66,27 @@ def label_within_horizon(
     return joined.select(*readings.columns, F.coalesce(covered, F.lit(False)).cast("int").alias(label))
 
 
+def readings_before_events(
+    readings: DataFrame,
+    events: DataFrame,
+    key: str = "pump_id",
+    time_col: str = "ts",
+    event_time: str = "fail_ts",
+    horizon_hours: int = 48,
+) -> DataFrame:
+    """Each event with every reading of its key from event - horizon to event, both ends included.
+
+    ``events`` may have more columns than key and time. Rows with a NULL key or time have no match. Both sides meet on
+    key and clock hour, so a busy key is spread over as many groups as its history has hours.
+    """
+    last = hour_number(F.col(event_time))
+    hours = F.explode(F.sequence(last - F.lit(horizon_hours), last)).alias("_hour")
+    spread = events.filter(F.col(event_time).isNotNull()).select("*", hours)
+    found = readings.withColumn("_hour", hour_number(F.col(time_col))).join(spread, [key, "_hour"])
+    inside = (F.col(event_time) - _hours(horizon_hours) <= F.col(time_col)) & (F.col(time_col) <= F.col(event_time))
+    return found.filter(inside).drop("_hour")
+
+
 def time_grid(entities: DataFrame, start, end, step_hours: int = 24, time_name: str = "ts") -> DataFrame:
     """Every entity row crossed with the inclusive series start, start + step, ..., end.
 

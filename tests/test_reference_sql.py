@@ -2,7 +2,7 @@
 
 import pytest
 
-from derrick.plans import forecast, logistics, performance, production, pumps, quality
+from derrick.plans import alarms, curation, dispatch, forecast, logistics, performance, production, pumps, quality, wells
 from derrick.streaming import aggregates
 from oracle import assert_same
 
@@ -48,6 +48,13 @@ CASES = [
     (performance.well_decline_rate, performance.WELL_DECLINE_RATE_SQL),
     (performance.telemetry_downtime_daily, performance.TELEMETRY_DOWNTIME_DAILY_SQL),
     (performance.pump_mtbf, performance.PUMP_MTBF_SQL),
+    (alarms.failure_precursors, alarms.FAILURE_PRECURSORS_SQL),
+    (alarms.pump_alarm_review, alarms.PUMP_ALARM_REVIEW_SQL),
+    (dispatch.route_delay_weekly, dispatch.ROUTE_DELAY_WEEKLY_SQL),
+    (dispatch.driver_delay_adjusted, dispatch.DRIVER_DELAY_ADJUSTED_SQL),
+    (wells.daily_well_report, wells.DAILY_WELL_REPORT_SQL),
+    (wells.downtime_oil_loss, wells.DOWNTIME_OIL_LOSS_SQL),
+    (curation.curate_facts, curation.CURATE_FACTS_SQL),
 ]
 
 
