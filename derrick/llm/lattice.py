@@ -1,12 +1,20 @@
 """Encoding and decoding text with the pieces of a SentencePiece model, as relational steps.
 
 Texts are cut into words, and each distinct word is encoded once: its substrings are joined to the table of pieces, the
-matches form a lattice of edges, and folding over its positions finds the path with the highest sum of scores. Encodings
-are then joined back to the words of each text. Characters without a piece are written as bytes.
+matches form a lattice of edges, and folding over its positions finds the path with the highest sum of scores. Texts are
+then written word by word: frequent words from a broadcast table, the others by a join. Characters without a piece are
+written as bytes.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +25,12 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: What every piece of a byte-pair model costs on top of its rank, so that fewer pieces win.
 PIECE_COST = 1e6
+TOKENS = re.compile(r"\n[^ \n]*| +[^ \n]*")
+#: Letters, digits and other signs never share a piece. A longer run is cut, so that a lattice stays small.
+WORDS = re.compile(rf"{SPACE}{{0,16}}(?:[^\W\d_]{{1,240}}|\d{{1,240}}|(?:[^\w{SPACE}]|_){{1,240}})|{SPACE}{{1,240}}")
+#: Different tokens that a task keeps in memory, and documents it writes at once.
+HELD_TOKENS = 500_000
+WRITTEN_ROWS = 1000
 
 
 def read_pieces(spark: SparkSession, model_file: str) -> DataFrame:
@@ -41,18 +55,47 @@ def read_pieces(spark: SparkSession, model_file: str) -> DataFrame:
     return spark.createDataFrame(rows, "piece_id int, piece string, score double, byte int")
 
 
-def words_of(text: Column) -> Column:
-    """``text`` with a space put in front and spaces made visible, cut before each run of them and around line ends.
+def tokens_of(text: str) -> list[str]:
+    """``text`` cut before every run of spaces and every line end.
 
-    No piece reaches across such a cut, so words can be encoded on their own.
+    A token stands for a space and its own letters, unless it starts with a line end.
     """
-    shown = F.replace(F.concat(F.lit(" "), text), F.lit(" "), F.lit(SPACE))
-    cut = F.regexp_extract_all(shown, F.lit(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+"), F.lit(0))
-    return F.when(F.length(text) > 0, cut).otherwise(F.array().cast("array<string>"))
+    spaced = text.replace("\n", " \n")
+    if "  " not in spaced:
+        return spaced.split(" ") if text else []
+    return [t.removeprefix(" ") for t in TOKENS.findall(" " + text)]
+
+
+def words_of(token: str) -> list[str]:
+    """The words of a token with spaces made visible: runs of letters, of digits and of other signs."""
+    return WORDS.findall((token if token.startswith("\n") else " " + token).replace(" ", SPACE))
+
+
+def word_counts(documents: DataFrame) -> DataFrame:
+    """How often each word occurs in the texts of ``documents``: word, n. Tasks add up their own words first."""
+
+    def added(tokens: Counter) -> pa.RecordBatch:
+        words: Counter = Counter()
+        for token, n in tokens.items():
+            for word in words_of(token):
+                words[word] += n
+        return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], names=["word", "n"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                held.update(tokens_of(text.as_py() or ""))
+                if len(held) >= HELD_TOKENS:
+                    yield added(held)
+                    held.clear()
+        yield added(held)
+
+    return documents.select("text").mapInArrow(read, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The best sequence of pieces for each distinct ``word`` of ``words``: word, ids.
+    """The best sequence of pieces for each ``word`` of ``words``, which has every word once: word, ids.
 
     The table of pieces is broadcast; its size is that of the vocabulary. Equal paths are settled by the longer last piece.
     """
@@ -60,7 +103,7 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     longest, worst = limits[0] or 1, (limits[1] or 0.0) - UNKNOWN_PENALTY
     known = F.broadcast(pieces.where("piece IS NOT NULL").select("piece", "piece_id", "score"))
 
-    starts = words.select("word").distinct().select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("a"))
+    starts = words.select("word").repartition("word").select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("a"))
     reach = F.least(F.lit(longest), F.length("word") - F.col("a") + 1)
     spans = starts.select("word", "a", F.explode(F.sequence(F.lit(1), reach)).alias("n"))
     spans = spans.withColumn("piece", F.substr("word", F.col("a"), F.col("n")))
@@ -114,36 +157,82 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     return nodes.select("word", path.alias("path")).select("word", F.flatten(F.transform("path", spelled)).alias("ids"))
 
 
-def encode(documents: DataFrame, pieces: DataFrame) -> DataFrame:
+class _TokenIds(dict):
+    """The ids of tokens as bytes, or their words where one of them is not among the known ones; starts anew when full."""
+
+    def __init__(self, words: dict[str, bytes]):
+        super().__init__()
+        self.words = words
+
+    def __missing__(self, token: str) -> bytes | list[str]:
+        if len(self) >= HELD_TOKENS:
+            self.clear()
+        words = words_of(token)
+        found = [self.words.get(word) for word in words]
+        held = self[token] = words if None in found else b"".join(found)
+        return held
+
+
+def encode(documents: DataFrame, pieces: DataFrame, frequent_words: int = 200_000) -> DataFrame:
     """The piece ids of every document (doc_id, text): doc_id, ids. Empty and NULL texts have none.
 
-    Rows are told apart by doc_id and text; repeated rows come back as often as they occur.
+    The encodings of the ``frequent_words`` most frequent words are broadcast, so most of a text is written in place and
+    no frequent word is ever shuffled. The other words leave numbered gaps, which a join fills.
     """
+    counts = materialised(word_counts(documents), "word-counts")
+    known = materialised(encode_words(counts, pieces), "encoded-words")
+    frequent = counts.orderBy(F.desc("n"), "word").limit(frequent_words).select("word")
+    rows = known.join(F.broadcast(frequent), "word").toArrow()
+    table = {w: np.array(ids, np.int32).tobytes() for w, ids in zip(rows["word"].to_pylist(), rows["ids"].to_pylist(), strict=True)}
+    shared = documents.sparkSession.sparkContext.broadcast(table)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
+        tokens = _TokenIds(words)
+        for batch in batches:
+            for start in range(0, len(batch), WRITTEN_ROWS):
+                part = batch.slice(start, WRITTEN_ROWS)
+                texts, gaps = [], []
+                for text in part["text"]:
+                    missing: dict[str, int] = {}
+                    held = [tokens[t] for t in tokens_of(text.as_py())]
+                    for i, ids in enumerate(held):
+                        if type(ids) is list:
+                            held[i] = b"".join(
+                                words.get(w) or np.int32(-1 - missing.setdefault(w, len(missing))).tobytes() for w in ids
+                            )
+                    texts.append(b"".join(held))
+                    gaps.append(list(missing))
+                ends = np.cumsum([0, *(len(t) // 4 for t in texts)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(texts), np.int32)))
+                columns = [part["doc_id"], part["row_key"], ids, pa.array(gaps, pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row_key", "ids", "gaps"])
+
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    keyed = texts.select(F.xxhash64("text").alias("text_key"), "doc_id", "text")
-    cut = keyed.select("doc_id", "text_key", F.posexplode(words_of(F.col("text"))).alias("at", "word"))
-    known = materialised(encode_words(cut, pieces), "encoded-words")
-    joined = cut.join(known, "word").groupBy("doc_id", "text_key")
-    ids = joined.agg(F.flatten(F.transform(F.sort_array(F.collect_set(F.struct("at", "ids"))), lambda x: x["ids"])).alias("ids"))
-    rows = keyed.select("doc_id", "text_key").alias("d").join(
-        ids.alias("e"), F.col("d.doc_id").eqNullSafe(F.col("e.doc_id")) & (F.col("d.text_key") == F.col("e.text_key")), "left"
+    keyed = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))  # rows with equal keys have equal gaps
+    written = keyed.mapInArrow(write, "doc_id long, row_key long, ids array<int>, gaps array<string>")
+    asked = written.select("row_key", F.posexplode("gaps").alias("at", "word"))
+    filled = asked.join(known, "word").groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("at", "ids"))).alias("found"))
+    whole = F.flatten(F.transform("ids", lambda i: F.when(i >= 0, F.array(i)).otherwise(F.get("found", -1 - i)["ids"])))
+    return written.drop("gaps").join(filled, "row_key", "left").select(
+        "doc_id", F.when(F.col("found").isNull(), F.col("ids")).otherwise(whole).alias("ids")
     )
-    return rows.select("d.doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
 
 
 def decode(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
     """The text of each row's ``ids`` in a new column ``text``, without the space that encoding puts in front.
 
-    The pieces are looked up in one array with an entry per id. Byte sequences that are not UTF-8 come back with
-    replacement characters.
+    The table of pieces is broadcast. Byte sequences that are not UTF-8 come back with replacement characters.
     """
-    shown = F.encode(F.replace("piece", F.lit(SPACE), F.lit(" ")), "utf-8")
-    spelled = F.coalesce(F.hex(shown), F.lpad(F.hex("byte"), 2, "0"))
-    rows = pieces.select("piece_id", spelled.alias("spelled")).orderBy("piece_id").collect()
-    table = [""] * (max((r["piece_id"] for r in rows), default=-1) + 1)
-    for row in rows:
-        table[row["piece_id"]] = row["spelled"]
-    looked_up = F.broadcast(encoded.sparkSession.createDataFrame([(table,)], "spelled array<string>"))
-    text = F.array_join(F.transform("ids", lambda i: F.get("spelled", i)), "")
-    whole = encoded.join(looked_up).withColumn("text", F.decode(F.unhex(text), "utf-8")).drop("spelled")
-    return whole.withColumn("text", F.substr("text", F.lit(2)))
+    spelled = {
+        r["piece_id"]: bytes([r["byte"]]) if r["piece"] is None else r["piece"].replace(SPACE, " ").encode()
+        for r in pieces.select("piece_id", "piece", "byte").collect()
+    }
+    shared = encoded.sparkSession.sparkContext.broadcast(spelled)
+
+    @F.pandas_udf("string")
+    def text(ids: pd.Series) -> pd.Series:
+        table = shared.value
+        return pd.Series([b"".join(map(table.__getitem__, i.tolist())).decode(errors="replace")[1:] for i in ids], dtype=object)
+
+    return encoded.withColumn("text", text("ids"))

@@ -194,6 +194,9 @@ def test_lattice_finds_the_best_path_and_decodes(spark):
     texts = ["abab ba", "b  a\nab", "é a", "", None, " ", "bababab" * 5, "abab ba"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r for r in lattice.decode(lattice.encode(docs, table), table).collect()}
+    for frequent in (0, 2):  # the other words are filled in by a join
+        ids = lattice.encode(docs, table, frequent).collect()
+        assert {r["doc_id"]: r["ids"] for r in ids} == {d: r["ids"] for d, r in got.items()}
     by_id = {256 + i: s for i, s in enumerate(scores.values())}
     for d, text in enumerate(texts):
         assert got[d]["text"] == (text or "")
