@@ -28,6 +28,8 @@ PIECE_COST = 1e6
 TOKENS = re.compile(r"\n[^ \n]*| +[^ \n]*")
 #: Letters, digits and other signs never share a piece. A longer run is cut, so that a lattice stays small.
 WORDS = re.compile(rf"{SPACE}{{0,16}}(?:[^\W\d_]{{1,240}}|\d{{1,240}}|(?:[^\w{SPACE}]|_){{1,240}})|{SPACE}{{1,240}}")
+#: Words whose lattices one task builds.
+LATTICE_WORDS = 25_000
 #: Different tokens that a task keeps in memory, and documents it writes at once.
 HELD_TOKENS = 500_000
 WRITTEN_ROWS = 1000
@@ -103,7 +105,9 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     longest, worst = limits[0] or 1, (limits[1] or 0.0) - UNKNOWN_PENALTY
     known = F.broadcast(pieces.where("piece IS NOT NULL").select("piece", "piece_id", "score"))
 
-    starts = words.select("word").repartition("word").select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("a"))
+    # A word has some fifty edges: the number of tasks follows from the number of words, not from their size.
+    tasks = words.count() // LATTICE_WORDS + 1
+    starts = words.select("word").repartition(tasks, "word").select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("a"))
     reach = F.least(F.lit(longest), F.length("word") - F.col("a") + 1)
     spans = starts.select("word", "a", F.explode(F.sequence(F.lit(1), reach)).alias("n"))
     spans = spans.withColumn("piece", F.substr("word", F.col("a"), F.col("n")))
@@ -176,8 +180,8 @@ class _TokenIds(dict):
 def encode(documents: DataFrame, pieces: DataFrame, frequent_words: int = 200_000) -> DataFrame:
     """The piece ids of every document (doc_id, text): doc_id, ids. Empty and NULL texts have none.
 
-    The encodings of the ``frequent_words`` most frequent words are broadcast, so most of a text is written in place and
-    no frequent word is ever shuffled. The other words leave numbered gaps, which a join fills.
+    The encodings of the ``frequent_words`` most frequent words are broadcast, so no frequent word is ever shuffled. Only
+    the other words of a document are looked up by a join, each once.
     """
     counts = materialised(word_counts(documents), "word-counts")
     known = materialised(encode_words(counts, pieces), "encoded-words")
@@ -186,37 +190,37 @@ def encode(documents: DataFrame, pieces: DataFrame, frequent_words: int = 200_00
     table = {w: np.array(ids, np.int32).tobytes() for w, ids in zip(rows["word"].to_pylist(), rows["ids"].to_pylist(), strict=True)}
     shared = documents.sparkSession.sparkContext.broadcast(table)
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = _TokenIds(shared.value)
+        for batch in batches:
+            keys, words = [], []
+            for key, text in zip(batch["row_key"].to_pylist(), batch["text"], strict=True):
+                cut = [ids for t in tokens_of(text.as_py()) if type(ids := tokens[t]) is list]
+                own = {w for ids in cut for w in ids if w not in shared.value}
+                keys += [key] * len(own)
+                words += own
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(words, pa.string())], names=["row_key", "word"])
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
         tokens = _TokenIds(words)
         for batch in batches:
             for start in range(0, len(batch), WRITTEN_ROWS):
                 part = batch.slice(start, WRITTEN_ROWS)
-                texts, gaps = [], []
-                for text in part["text"]:
-                    missing: dict[str, int] = {}
+                texts = []
+                for text, found in zip(part["text"], part["found"].to_pylist(), strict=True):
+                    own = {f["word"]: np.array(f["ids"], np.int32).tobytes() for f in found or ()}
                     held = [tokens[t] for t in tokens_of(text.as_py())]
-                    for i, ids in enumerate(held):
-                        if type(ids) is list:
-                            held[i] = b"".join(
-                                words.get(w) or np.int32(-1 - missing.setdefault(w, len(missing))).tobytes() for w in ids
-                            )
-                    texts.append(b"".join(held))
-                    gaps.append(list(missing))
+                    texts.append(b"".join(i if type(i) is bytes else b"".join(words.get(w) or own[w] for w in i) for i in held))
                 ends = np.cumsum([0, *(len(t) // 4 for t in texts)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(texts), np.int32)))
-                columns = [part["doc_id"], part["row_key"], ids, pa.array(gaps, pa.list_(pa.string()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row_key", "ids", "gaps"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids], names=["doc_id", "ids"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    keyed = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))  # rows with equal keys have equal gaps
-    written = keyed.mapInArrow(write, "doc_id long, row_key long, ids array<int>, gaps array<string>")
-    asked = written.select("row_key", F.posexplode("gaps").alias("at", "word"))
-    filled = asked.join(known, "word").groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("at", "ids"))).alias("found"))
-    whole = F.flatten(F.transform("ids", lambda i: F.when(i >= 0, F.array(i)).otherwise(F.get("found", -1 - i)["ids"])))
-    return written.drop("gaps").join(filled, "row_key", "left").select(
-        "doc_id", F.when(F.col("found").isNull(), F.col("ids")).otherwise(whole).alias("ids")
-    )
+    keyed = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))  # rows with equal keys have equal words
+    asked = keyed.select("row_key", "text").mapInArrow(ask, "row_key long, word string")
+    found = asked.join(known, "word").groupBy("row_key").agg(F.collect_set(F.struct("word", "ids")).alias("found"))
+    return keyed.join(found, "row_key", "left").select("doc_id", "text", "found").mapInArrow(write, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
