@@ -97,7 +97,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The best sequence of pieces for each ``word`` of ``words``, which has every word once: word, ids.
+    """The best sequence of pieces for each ``word`` (at most 65,535 characters) of ``words``, which has every word once: word, ids.
 
     The table of pieces is broadcast; its size is that of the vocabulary. Equal paths are settled by the longer last piece.
     """
@@ -112,53 +112,47 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     spans = starts.select("word", "a", F.explode(F.sequence(F.lit(1), reach)).alias("n"))
     spans = spans.withColumn("piece", F.substr("word", F.col("a"), F.col("n")))
     found = spans.join(known, "piece", "left").where("piece_id IS NOT NULL OR n = 1")
-    edge = F.struct(
-        (F.col("a") + F.col("n") - 1).alias("end"),
-        (F.col("a") - 1).alias("begin"),
-        F.coalesce("score", F.lit(worst)).alias("score"),
-        F.coalesce("piece_id", F.lit(-1)).alias("id"),
+    # An edge is one number, which sorts by end, then by begin; its last 31 bits are its piece plus one, or 0 for none.
+    edge = (
+        F.shiftleft((F.col("a") + F.col("n") - 1).cast("long"), 47)
+        + F.shiftleft((F.col("a") - 1).cast("long"), 31)
+        + F.coalesce(F.col("piece_id") + 1, F.lit(0))
     )
-    lattice = found.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    edges = found.select("word", F.struct(edge.alias("edge"), F.coalesce("score", F.lit(worst)).alias("score")).alias("edge"))
+    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
-    # Edges come by their end, so a node is final before an edge leaves it. nodes[i]: the best way to the i-th character.
-    node = "struct<score:double,begin:int,id:int>"
-    first = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(-1).alias("begin"), F.lit(-1).alias("id"))).cast(f"array<{node}>")
+    # nodes[i]: the best way to the i-th character, as its score and its pieces. Edges come by their end, so a node is
+    # final before an edge leaves it. A character without a piece stands as minus its place in the word.
+    first = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
 
     def step(nodes: Column, edge: Column) -> Column:
-        way = F.struct(
-            (F.get(nodes, edge["begin"])["score"] + edge["score"]).alias("score"), edge["begin"].alias("begin"), edge["id"].alias("id")
-        ).cast(node)
-        best = F.get(nodes, edge["end"])
+        end = F.shiftright(edge["edge"], 47).cast("int")
+        piece = edge["edge"].bitwiseAND(0x7FFFFFFF).cast("int") - 1
+        before = F.get(nodes, F.shiftright(edge["edge"], 31).bitwiseAND(0xFFFF).cast("int"))
+        score = before["score"] + edge["score"]
+        way = F.struct(score.alias("score"), F.array_append(before["ids"], F.when(piece < 0, -end).otherwise(piece)).alias("ids"))
         return (
-            F.when(best.isNull(), F.array_append(nodes, way))
-            .when(way["score"] > best["score"], F.array_append(F.slice(nodes, F.lit(1), edge["end"]), way))
+            F.when(F.size(nodes) == end, F.array_append(nodes, way))
+            .when(score > F.get(nodes, end)["score"], F.array_append(F.slice(nodes, F.lit(1), end), way))
             .otherwise(nodes)
         )
 
-    nodes = lattice.select("word", F.aggregate("edges", first, step).alias("nodes"))
-
-    def back(seen: Column, at: Column) -> Column:
-        here = F.get("nodes", at)
-        taken = F.struct(here["begin"].alias("at"), F.array_append(seen["path"], F.struct(here["begin"].alias("begin"), here["id"].alias("id"))).alias("path"))
-        return F.when(seen["at"] == at, taken).otherwise(seen)
-
-    last = F.size("nodes") - 1
-    start = F.struct(last.alias("at"), F.array().cast("array<struct<begin:int,id:int>>").alias("path"))
-    path = F.reverse(F.aggregate(F.sequence(last, F.lit(1), F.lit(-1)), start, back)["path"])
+    path = F.element_at(F.aggregate("edges", first, step), -1)["ids"]
     # The 256 byte pieces stand in order of their values.
     byte_ids = [r[0] for r in pieces.where("byte IS NOT NULL").orderBy("byte").select("piece_id").collect()]
 
-    def spelled(p: Column) -> Column:
+    def spelled(piece: Column) -> Column:
         if len(byte_ids) < 256:
-            return F.array(p["id"])
-        letter = F.hex(F.encode(F.substr("word", p["begin"] + 1, F.lit(1)), "utf-8"))
+            return F.array(F.greatest(piece, F.lit(-1)))
+        letter = F.hex(F.encode(F.substr("word", -piece, F.lit(1)), "utf-8"))
         each = F.transform(
             F.sequence(F.lit(1), F.length(letter), F.lit(2)),
             lambda i: F.conv(F.substr(letter, i, F.lit(2)), 16, 10).cast("int") + byte_ids[0],
         )
-        return F.when(p["id"] >= 0, F.array(p["id"])).otherwise(each)
+        return F.when(piece >= 0, F.array(piece)).otherwise(each)
 
-    return nodes.select("word", path.alias("path")).select("word", F.flatten(F.transform("path", spelled)).alias("ids"))
+    whole = F.when(F.array_min("path") >= 0, F.col("path")).otherwise(F.flatten(F.transform("path", spelled)))
+    return lattice.select("word", path.alias("path")).select("word", whole.alias("ids"))
 
 
 class _TokenIds(dict):
