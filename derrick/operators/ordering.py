@@ -108,6 +108,15 @@ def _prob_name(p: float) -> str:
     return f"p{round(p * 100):02d}"
 
 
+def value_counts(df: DataFrame, value_cols: Sequence[str], by: Sequence[str] = (), column_name: str = "column_name") -> DataFrame:
+    """How often each value (a double, or NULL) occurs in each column, per group: by, column_name, value, _n."""
+    stacked = F.stack(
+        F.lit(len(value_cols)),
+        *[x for c in value_cols for x in (F.lit(c), F.col(c).cast("double"))],
+    ).alias(column_name, "value")
+    return df.select(*by, stacked).groupBy(*by, column_name, "value").agg(F.count(F.lit(1)).alias("_n"))
+
+
 def exact_quantiles(
     df: DataFrame,
     value_cols: Sequence[str],
@@ -128,18 +137,15 @@ def exact_quantiles(
     get ``n_values`` 0 and NULL percentiles. Values are first reduced to
     distinct (value, count) pairs, which is small for fixed-scale sensors.
     """
-    by = list(by)
     names = list(names) if names is not None else [_prob_name(p) for p in probs]
-    stacked = F.stack(
-        F.lit(len(value_cols)),
-        *[x for c in value_cols for x in (F.lit(c), F.col(c).cast("double"))],
-    ).alias(column_name, "value")
-    counts = (
-        df.select(*by, stacked)
-        .groupBy(*by, column_name, "value")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    keys = [*by, column_name]
+    counts = value_counts(df, value_cols, by, column_name)
+    return counted_quantiles(counts, probs, [*by, column_name], names, buckets)
+
+
+def counted_quantiles(
+    counts: DataFrame, probs: Sequence[float], keys: Sequence[str], names: Sequence[str], buckets: int | None = None
+) -> DataFrame:
+    """The percentiles of :func:`exact_quantiles` from the result of :func:`value_counts`, whose group columns are ``keys``."""
     groups = counts.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("_n"))), F.lit(0)).alias("n_values")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from derrick.functions import bin_lower_edge, equal_width_bin
-from derrick.operators.ordering import exact_quantiles, running_totals
+from derrick.operators.ordering import counted_quantiles, running_totals, value_counts
 
 
 def group_zscore(
@@ -110,42 +110,24 @@ def box_stats(
 
     n; q1, median, q3 (exact, interpolated); whisker_lo and whisker_hi, the
     furthest values within k x IQR of the quartiles; n_outliers, the values
-    outside the whiskers. The quartiles are one row per group and column,
-    joined back on the group keys.
+    outside the whiskers. Everything is taken from the count of each distinct
+    value, so a group's rows are read once and never meet in one task.
     """
-    by = list(by)
-    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75], by=by, names=["q1", "median", "q3"], column_name=column_name)
-    q = q.filter(F.col("n_values") > 0)
-    stacked = df.select(
-        *by,
-        F.stack(F.lit(len(cols)), *[x for c in cols for x in (F.lit(c), F.col(c).cast("double"))]).alias(
-            column_name, "_v"
-        ),
-    ).filter(F.col("_v").isNotNull())
-    iqr = F.col("q3") - F.col("q1")
-    lo, hi = F.col("q1") - F.lit(k) * iqr, F.col("q3") + F.lit(k) * iqr
     keys = [*by, column_name]
-    j = stacked.join(q, keys)
-    agg = j.groupBy(*keys).agg(
-        F.first("n_values").alias("n"),
-        F.first("q1").alias("q1"),
-        F.first("median").alias("median"),
-        F.first("q3").alias("q3"),
-        F.min(F.when(F.col("_v") >= lo, F.col("_v"))).alias("whisker_lo"),
-        F.max(F.when(F.col("_v") <= hi, F.col("_v"))).alias("whisker_hi"),
-    )
-    outl = j.join(agg.select(*keys, "whisker_lo", "whisker_hi"), keys).groupBy(*keys).agg(
-        F.count_if((F.col("_v") < F.col("whisker_lo")) | (F.col("_v") > F.col("whisker_hi"))).alias("n_outliers")
-    )
-    return agg.join(outl, keys).select(
-        *keys,
-        F.col("n").cast("long").alias("n"),
-        "q1",
-        "median",
-        "q3",
-        "whisker_lo",
-        "whisker_hi",
-        F.col("n_outliers").cast("long").alias("n_outliers"),
+    counts = value_counts(df, cols, by, column_name).filter(F.col("value").isNotNull())
+    quartiles = counted_quantiles(counts, [0.25, 0.5, 0.75], keys, ["q1", "median", "q3"])
+    reach = F.lit(k) * (F.col("q3") - F.col("q1"))
+    low, high = F.col("value") < F.col("q1") - reach, F.col("value") > F.col("q3") + reach
+    return (
+        counts.join(quartiles, keys)
+        .groupBy(*keys)
+        .agg(
+            F.first("n_values").alias("n"),
+            *[F.first(c).alias(c) for c in ("q1", "median", "q3")],
+            F.min(F.when(~low, F.col("value"))).alias("whisker_lo"),
+            F.max(F.when(~high, F.col("value"))).alias("whisker_hi"),
+            F.coalesce(F.sum(F.when(low | high, F.col("_n"))), F.lit(0)).alias("n_outliers"),
+        )
     )
 
 
