@@ -48,6 +48,7 @@ def running_totals(
     buckets: int | None = None,
     accuracy: int = 10_000,
     evenly: bool = False,
+    only: Column | None = None,
 ) -> DataFrame:
     """Add ``<c>_before`` and ``<c>_total`` for each column ``c`` of ``sum_cols``.
 
@@ -57,6 +58,9 @@ def running_totals(
     Groups of any size take the same way: they are cut into ``buckets`` value
     ranges (:func:`default_buckets` unless given). ``evenly`` says that
     ``order_col`` is a 64-bit hash, whose ranges are known without a sketch.
+    ``only`` is a condition on a value range: ``<c>`` is then its own sum,
+    ``<c>_before`` that of the ranges before it, ``<c>_total`` the group's. Rows
+    of other ranges are left out before anything is ordered.
     """
     by = list(by)
     keys = by or [_GROUP]
@@ -84,9 +88,13 @@ def running_totals(
     offsets = per_bucket.select(
         *keys,
         _BUCKET,
-        *[F.coalesce(F.sum(c).over(w_prev), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+        *sum_cols,
+        *[F.coalesce(F.sum(c).over(w_prev), F.lit(0)).alias(f"{c}_before") for c in sum_cols],
         *[F.sum(c).over(w_all).alias(f"{c}_total") for c in sum_cols],
     )
+    if only is not None:
+        offsets = offsets.filter(only)
+    offsets = offsets.drop(*sum_cols).withColumnsRenamed({f"{c}_before": f"_off_{c}" for c in sum_cols})
     d = join_on_keys(d, offsets, [*keys, _BUCKET])
     w_in = (
         Window.partitionBy(*keys, _BUCKET)
@@ -149,8 +157,13 @@ def counted_quantiles(
     groups = counts.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("_n"))), F.lit(0)).alias("n_values")
     )
+    # Only the value ranges that hold a wanted position are ordered.
+    wanted = F.lit(False)
+    for p in probs:
+        pos = (F.col("_n_total") - 1).cast("double") * F.lit(float(p))
+        wanted |= (F.ceil(pos) >= F.col("_n_before")) & (F.floor(pos) < F.col("_n_before") + F.col("_n"))
     ranked = running_totals(
-        counts.filter(F.col("value").isNotNull()), "value", ["_n"], by=keys, buckets=buckets
+        counts.filter(F.col("value").isNotNull()), "value", ["_n"], by=keys, buckets=buckets, only=wanted
     )
     first = F.col("_n_before")
     last = F.col("_n_before") + F.col("_n") - 1
