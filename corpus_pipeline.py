@@ -16,6 +16,8 @@ from derrick.llm.common import materialised
 QUALITY_THRESHOLD = 0.3
 #: Bytes of a training sequence.
 SEQUENCE_BYTES = 8192
+#: Passages of so many words are cut where they repeat.
+REPEATED_WORDS = 51
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +35,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that repeat anywhere out of the texts; every document stays."""
-    kept = repeats.without_repeats(docs, whole_characters=True)
+    """Cut passages of more than 50 words that repeat anywhere out of the texts; every document stays."""
+    kept = repeats.without_repeats(docs, words=REPEATED_WORDS)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
     return kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

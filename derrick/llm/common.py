@@ -80,6 +80,25 @@ class RollingHash:
         return mixed((self.sums[n:] - self.sums[:count]) * powers(BASE_INVERSE, count))
 
 
+_SPACE = np.zeros(256, bool)
+_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+
+
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words (runs free of ASCII white space) of texts end to end start and end, and the offsets of each row's."""
+    solid = ~_SPACE[data]
+    begins = solid.copy()
+    begins[1:] &= ~solid[:-1]
+    inner = offsets[1:-1][offsets[1:-1] < len(data)]
+    begins[inner] = solid[inner]
+    ends = solid.copy()
+    ends[:-1] &= ~solid[1:]
+    last = inner[inner > 0] - 1
+    ends[last] = solid[last]
+    starts = np.flatnonzero(begins)
+    return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
+
+
 def text_pieces(column: pa.Array, size: int = 1 << 22) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of rows of about ``size`` bytes: the first row's number, their bytes end to end, and their offsets.
 

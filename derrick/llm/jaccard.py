@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from derrick.llm.common import RollingHash, connected_components, materialised, mixed, text_pieces
+from derrick.llm.common import RollingHash, connected_components, materialised, mixed, text_pieces, word_bounds
 
 #: At least so many fragments, so that each is a small part of the n-grams on few partitions too.
 MIN_FRAGMENTS = 64
@@ -31,24 +31,12 @@ FRAGMENT_COLUMNS = 4096
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased words (runs free of ASCII white space) and the offsets of each row's words."""
-    solid = ~_SPACE[data]
-    begins = solid.copy()
-    begins[1:] &= ~solid[:-1]
-    inner = offsets[1:-1][offsets[1:-1] < len(data)]
-    begins[inner] = solid[inner]
-    ends = solid.copy()
-    ends[:-1] &= ~solid[1:]
-    last = inner[inner > 0] - 1
-    ends[last] = solid[last]
-    starts = np.flatnonzero(begins)
-    words = RollingHash(_LOWER[data]).slices(starts, np.flatnonzero(ends) + 1)
-    return words, np.searchsorted(starts, offsets)
+    starts, ends, rows = word_bounds(data, offsets)
+    return RollingHash(_LOWER[data]).slices(starts, ends), rows
 
 
 def gram_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from derrick.llm.common import RollingHash, materialised, text_buffers
+from derrick.llm.common import RollingHash, materialised, text_buffers, text_pieces, word_bounds
 
 GRAM = 128
 PIECE = 1 << 21
@@ -26,6 +26,8 @@ INDEX_BYTES = 1 << 19
 #: Anchors with more occurrences than this are used only where a window has no other, up to so many of them.
 FREQUENT = 1000
 MAX_FREQUENT = 100_000
+#: Bytes that stand for a word where passages are measured in words: a mark and 42 bits of the word's hash.
+WORD_CODE = 8
 
 
 def _sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -287,7 +289,36 @@ def _character_spans(text: bytes, begin: np.ndarray, end: np.ndarray) -> tuple[n
     return tuple(np.array(rows, np.int64).reshape(-1, 2).T)
 
 
-def without_repeats(documents: DataFrame, length: int = 400, whole_characters: bool = False) -> DataFrame:
+def _word_codes(texts: DataFrame) -> DataFrame:
+    """``texts`` (text_key, text) with every word replaced by a code of ``WORD_CODE`` bytes, without white space.
+
+    Only the first byte of a code is the mark, so equal strings of codes have their words at the same places.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_pieces(batch["text"]):
+                starts, ends, rows = word_bounds(data, offsets)
+                hashes = RollingHash(data).slices(starts, ends)
+                codes = np.full((len(hashes), WORD_CODE), ord("~"), np.uint8)
+                for i in range(1, WORD_CODE):
+                    codes[:, i] = ord("0") + ((hashes >> np.uint64(6 * i)) & np.uint64(63)).astype(np.uint8)
+                places = pa.py_buffer((rows * WORD_CODE).astype(np.int32))
+                coded = pa.StringArray.from_buffers(len(rows) - 1, places, pa.py_buffer(codes))
+                yield pa.RecordBatch.from_arrays([batch["text_key"].slice(first, len(coded)), coded], names=["text_key", "text"])
+
+    return texts.select("text_key", "text").mapInArrow(read, "text_key long, text string")
+
+
+def _spans_of_words(text: bytes, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes from the first to the last word that each span of word codes covers whole."""
+    starts, ends, _ = word_bounds(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    return starts[-(-begin // WORD_CODE)], ends[end // WORD_CODE - 1]
+
+
+def without_repeats(
+    documents: DataFrame, length: int = 400, whole_characters: bool = False, words: int | None = None
+) -> DataFrame:
     """``documents`` with every repeated passage cut out of their texts.
 
     A byte goes if a string of ``length`` bytes (UTF-8) that covers it also starts anywhere else, in the same document or
@@ -295,8 +326,13 @@ def without_repeats(documents: DataFrame, length: int = 400, whole_characters: b
     name: kept (binary, the remaining bytes), n_bytes, n_removed, n_spans (maximal runs removed). NULL texts count as
     empty. With ``whole_characters``, a character that is repeated only in part stays, so that what is kept is valid
     UTF-8. Texts are compared by 64-bit hashes.
+
+    With ``words``, passages are measured in words (runs free of ASCII white space) instead of bytes: a word goes if a run
+    of so many words that covers it also starts anywhere else, whatever white space stands between them.
     """
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    if words:
+        texts, length = _word_codes(texts), words * WORD_CODE
     spans = repeated_passages(texts, length).groupBy("text_key").agg(F.collect_set(F.struct("begin", "end")).alias("_spans"))
     spans = materialised(spans, "repeats")
     keyed = documents.withColumn("_key", F.xxhash64(F.coalesce("text", F.lit(""))))
@@ -311,6 +347,8 @@ def without_repeats(documents: DataFrame, length: int = 400, whole_characters: b
             t = (t or "").encode()
             begin, end = (np.array([s[c] for s in own], np.int64) for c in ("begin", "end")) if own is not None else ([], [])
             begin, end = merged(begin, end)
+            if words and len(begin):
+                begin, end = _spans_of_words(t, begin, end)
             if whole_characters:
                 begin, end = _character_spans(t, begin, end)
             kept = b"".join(t[a:b] for a, b in zip([0, *end], [*begin, len(t)], strict=True))

@@ -27,3 +27,16 @@ def test_stages_keep_clean_documents(spark):
     assert names[-1] == "best-fit packing"
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, root).collect()} == {*range(0, 120, 2), 201, None}
     assert all(stage(spark, docs.limit(0), root).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_repeated_passages_of_51_words_are_cut(spark):
+    draw = random.Random(8)
+
+    def made_up(n: int, longest: int = 7) -> str:
+        return " ".join("".join(draw.choices("etaoinshré", k=draw.randint(1, longest))) for _ in range(n))
+
+    usual, short, less = made_up(51), made_up(51, 2), made_up(50, 9)
+    texts = [f"{i}x {made_up(70)} .{i} {p} {i}. {made_up(70)}" for i, p in enumerate((usual, short, less) * 2)]
+    docs = spark.createDataFrame([(i, t, "s", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, source string, n_chars long")
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert kept == {i: t.replace(usual, "").replace(short, "") for i, t in enumerate(texts)}
