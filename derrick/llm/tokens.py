@@ -74,6 +74,23 @@ class PieceCounter:
                     at = self.fail[at]
                 if at >= 0:
                     self.fail[new], self.done[new] = self.steps[at * 512 + symbol], count
+        self.whole = whole
+
+    def _count_ended(self, word: bytes) -> int:
+        """As ``count``, where no piece may leave the word end alone: the last letters are cut again together with it."""
+        symbols, at, total = (*word, WORD_END), 0, 0
+        while at < len(symbols):
+            state, longest = 0, at
+            for i in range(at, len(symbols)):
+                state = self.steps.get(state * 512 + symbols[i])
+                if state is None:
+                    break
+                if self.whole[state] and i != len(word) - 1:
+                    longest = i + 1
+            if longest == at:
+                return 1
+            at, total = longest, total + 1
+        return total
 
     def count(self, word: bytes) -> int:
         """The number of pieces of ``word``; a word that the pieces can't make up counts as one."""
@@ -84,7 +101,7 @@ class PieceCounter:
                 total += done[state]
                 state = fail[state]
                 if state < 0:
-                    return 1
+                    return self._count_ended(word) if symbol == WORD_END else 1
             state = new
         while state:
             total += done[state]

@@ -113,6 +113,13 @@ def test_token_counts_equal_greedy_cutting(documents, nothing):
     assert tokens.token_counts(nothing, pieces).count() == 0
 
 
+def test_a_word_end_without_a_piece_of_its_own_joins_the_last_letters():
+    end = tokens.WORD_END
+    pieces = [p for c in b"aehlnsty" for p in ((c,), (c, end))] + [(*b"hea",), (*b"nl",), (*b"ys",), (*b"yst",), (*b"st", end)]
+    counter = tokens.PieceCounter(pieces)
+    assert [counter.count(w) for w in (b"heanlyst", b"yst", b"hea", b"nl", b"east", b"a", b"yst?", b"?")] == [4, 2, 3, 2, 3, 1, 1, 1]
+
+
 def test_packing_keeps_every_byte_and_no_conflict(documents, nothing):
     placed = packing.pack(documents, 4000).collect()
     held = Counter()
