@@ -1,12 +1,13 @@
 """Packing documents into training sequences of fixed size by best fit, keeping related documents apart.
 
-Open sequences ("bins") are ordered by the room left in them and carry two bitmaps, of the sources and of the duplicate
-clusters they hold. A document goes into the fullest bin that has room for it and shares neither with it.
+Open sequences ("bins") are ordered by the room left in them, and each knows the sources and the duplicate clusters it
+holds. A document goes into the fullest bin that has room for it and shares neither with it.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,64 +15,81 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Documents placed together, largest first, and bins kept open for the next ones.
-WINDOW = 4096
-OPEN_BINS = 4096
+#: A shelf with more bins than this is halved.
+SHELF = 1024
+
+
+class Shelf:
+    """Neighbouring bins in the order of their room, and how many of them hold each source and cluster."""
+
+    def __init__(self, bins: list[tuple[int, int]], held: dict[int, tuple[int, ...]]):
+        self.bins = bins
+        self.holding = Counter(bit for _, number in bins for bit in held[number])
 
 
 class BestFit:
-    """Bins of one capacity, filled one item at a time."""
+    """Bins of one capacity, filled one item at a time; each stays open while it has room.
+
+    A search passes over whole shelves whose bins all conflict with the item.
+    """
 
     def __init__(self, capacity: int, first_bin: int = 0):
         self.capacity = capacity
         self.next_bin = first_bin
-        self.room: list[tuple[int, int]] = []  # (room left, bin), in order
-        self.held: dict[int, tuple[int, int]] = {}  # bin -> bitmaps of sources and clusters
+        self.shelves: list[Shelf] = []
+        self.last: list[tuple[int, int]] = []  # (room left, bin) of each shelf's last bin
+        self.held: dict[int, tuple[int, ...]] = {}  # bin -> its sources and clusters
         self.bits: dict[object, int] = {}
 
-    def bit(self, kind: str, value: object) -> int:
-        """The bit of a source or cluster; NULL has none and conflicts with nothing."""
-        return 0 if value is None else 1 << self.bits.setdefault((kind, value), len(self.bits))
+    def bit(self, kind: str, value: object) -> int | None:
+        """The number of a source or cluster; NULL has none and conflicts with nothing."""
+        return None if value is None else self.bits.setdefault((kind, value), len(self.bits))
 
-    def place(self, size: int, source: int, cluster: int) -> tuple[int, int]:
+    def place(self, size: int, source: int | None, cluster: int | None) -> tuple[int, int]:
         """Put an item into the tightest bin without a conflict: the bin and the item's offset in it."""
-        for i in range(bisect_left(self.room, (size, -1)), len(self.room)):
-            left, number = self.room[i]
-            sources, clusters = self.held[number]
-            if not (sources & source or clusters & cluster):
-                del self.room[i]
-                break
-        else:
-            left, number, sources, clusters = self.capacity, self.next_bin, 0, 0
-            self.next_bin += 1
+        left, number = self._take(size, source, cluster) or (self.capacity, self.next_bin)
+        self.next_bin += number == self.next_bin
+        held = self.held.pop(number, ())
         if left > size:
-            insort(self.room, (left - size, number))
-            self.held[number] = (sources | source, clusters | cluster)
-        else:
-            self.held.pop(number, None)
+            self.held[number] = (*held, *(bit for bit in (source, cluster) if bit is not None))
+            self._add((left - size, number))
         return number, self.capacity - left
 
-    def close(self, keep: int) -> None:
-        """Close the fullest bins so that at most ``keep`` stay open; forget bits that no open bin has."""
-        for _, number in self.room[: max(len(self.room) - keep, 0)]:
-            del self.held[number]
-        self.room = self.room[max(len(self.room) - keep, 0) :]
-        used = 0
-        for sources, clusters in self.held.values():
-            used |= sources | clusters
-        names = [name for name, bit in self.bits.items() if used >> bit & 1]
-        moved = {self.bits[name]: i for i, name in enumerate(names)}
-
-        def renumbered(bits: int) -> int:
-            out = 0
-            while bits:
-                low = bits & -bits
-                out |= 1 << moved[low.bit_length() - 1]
-                bits ^= low
-            return out
-
-        self.held = {number: (renumbered(s), renumbered(c)) for number, (s, c) in self.held.items()}
-        self.bits = {name: i for i, name in enumerate(names)}
+    def _take(self, size: int, source: int | None, cluster: int | None) -> tuple[int, int] | None:
+        """Remove the tightest bin without a conflict from its shelf."""
+        for k in range(bisect_left(self.last, (size, -1)), len(self.shelves)):
+            shelf = self.shelves[k]
+            bins, holding = shelf.bins, shelf.holding
+            if len(bins) in (holding.get(source), holding.get(cluster)):
+                continue
+            for i in range(bisect_left(bins, (size, -1)), len(bins)):
+                held = self.held[bins[i][1]]
+                if source not in held and cluster not in held:
+                    found = bins.pop(i)
+                    for bit in held:
+                        holding[bit] -= 1
+                        if not holding[bit]:
+                            del holding[bit]
+                    if bins:
+                        self.last[k] = bins[-1]
+                    else:
+                        del self.shelves[k], self.last[k]
+                    return found
+        return None
+
+    def _add(self, entry: tuple[int, int]) -> None:
+        if not self.shelves:
+            self.shelves, self.last = [Shelf([], self.held)], [entry]
+        k = min(bisect_left(self.last, entry), len(self.last) - 1)
+        shelf = self.shelves[k]
+        insort(shelf.bins, entry)
+        shelf.holding.update(self.held[entry[1]])
+        if len(shelf.bins) > SHELF:
+            halves = shelf.bins[: SHELF // 2], shelf.bins[SHELF // 2 :]
+            self.shelves[k : k + 1] = [Shelf(half, self.held) for half in halves]
+            self.last[k : k + 1] = [half[-1] for half in halves]
+        else:
+            self.last[k] = shelf.bins[-1]
 
 
 def pack(documents: DataFrame, capacity: int, size: Column | None = None, cluster: Column | None = None) -> DataFrame:
@@ -83,8 +101,11 @@ def pack(documents: DataFrame, capacity: int, size: Column | None = None, cluste
     part fill a sequence each.
 
     Returns doc_id, part (from 0), begin and length within the document, sequence_id and its offset there. Empty
-    documents and NULL texts have one part of length 0 without a sequence. Each task packs the documents it reads, in
-    windows, so nothing is shuffled and memory does not depend on the number of documents.
+    documents and NULL texts have one part of length 0 without a sequence.
+
+    Rows without their texts are dealt evenly over as many tasks as there are shuffle partitions, so that every task sees
+    all sources wherever they lie in the files. Each places its documents by their last part, the largest first; its
+    memory grows with the number of sequences it leaves with room.
     """
     size = F.octet_length("text") if size is None else size
     cluster = F.xxhash64("text") if cluster is None else cluster
@@ -93,23 +114,18 @@ def pack(documents: DataFrame, capacity: int, size: Column | None = None, cluste
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = BestFit(capacity, TaskContext.get().partitionId() << 33)
         for batch in batches:
-            for start in range(0, len(batch), WINDOW):
-                rows, last_parts = [], []
-                held = zip(*(c.to_pylist() for c in batch.slice(start, WINDOW).columns), strict=True)
-                for doc_id, n, source, group in held:
-                    whole = max(n - 1, 0) // capacity
-                    for part in range(whole):
-                        rows.append((doc_id, part, part * capacity, capacity, bins.next_bin, 0))
-                        bins.next_bin += 1
-                    last_parts.append((n - whole * capacity, doc_id, whole, source, group))
-                last_parts.sort(key=lambda row: -row[0])
-                for n, doc_id, part, source, group in last_parts:
-                    where = bins.place(n, bins.bit("source", source), bins.bit("cluster", group)) if n else (None, None)
-                    rows.append((doc_id, part, part * capacity, n, *where))
-                bins.close(OPEN_BINS)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], schema=schema
-                )
+            rows = []
+            for doc_id, n, source, group in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                whole = max(n - 1, 0) // capacity
+                for part in range(whole):
+                    rows.append((doc_id, part, part * capacity, capacity, bins.next_bin, 0))
+                    bins.next_bin += 1
+                n -= whole * capacity
+                where = bins.place(n, bins.bit("source", source), bins.bit("cluster", group)) if n else (None, None)
+                rows.append((doc_id, whole, whole * capacity, n, *where))
+            if rows:
+                columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     sized = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -117,4 +133,7 @@ def pack(documents: DataFrame, capacity: int, size: Column | None = None, cluste
         F.col("source").cast("string").alias("source"),
         cluster.alias("cluster"),
     )
-    return sized.mapInArrow(place, ", ".join(f"{name} long" for name in schema.names))
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last_part = F.when(F.col("n") > 0, (F.col("n") - 1) % capacity)
+    dealt = sized.repartition(tasks, F.xxhash64("doc_id", "cluster")).sortWithinPartitions(last_part.desc(), "doc_id", "n")
+    return dealt.mapInArrow(place, ", ".join(f"{name} long" for name in schema.names))

@@ -149,6 +149,15 @@ def test_best_fit_takes_the_tightest_bin_without_a_conflict():
         held.setdefault(got, []).append((size, source, cluster))
 
 
+def test_packing_fills_sequences_across_sources_that_lie_apart(spark):
+    # The first half of the rows has one source, the other half nineteen others.
+    rows = [(i, f"{i:0100}", "hot" if i < 3000 else f"s{i % 19}") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(2)
+    placed = packing.pack(docs, 210).where("length > 0")
+    assert placed.count() == 6000
+    assert placed.select("sequence_id").distinct().count() < 3200
+
+
 def test_quality_on_held_out_texts(spark, nothing):
     draw, rows, labels = random.Random(1), [], []
     for i in range(400):
