@@ -11,6 +11,8 @@ every repeated byte.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ INDEX_BYTES = 1 << 19
 #: Anchors with more occurrences than this are used only where a window has no other, up to so many of them.
 FREQUENT = 1000
 MAX_FREQUENT = 100_000
+#: The different surroundings of an anchor are split into smaller groups above so many bytes.
+GROUP_BYTES = 1 << 20
 #: Bytes that stand for a word where passages are measured in words: a mark and 42 bits of the word's hash.
 WORD_CODE = 8
 
@@ -202,6 +206,85 @@ def _frequent_anchors(texts: DataFrame, length: int) -> Broadcast:
     return texts.sparkSession.sparkContext.broadcast(np.sort(np.array([r["h"] for r in rows], np.uint64)))
 
 
+def _split_part(part: bytes, begin: int, end: int, length: int) -> Iterator[tuple[int, int, int, int]]:
+    """The windows of ``part``, all around its bytes ``begin`` to ``end``, in two halves that each have more in common.
+
+    Every window reaches half of its other bytes or more to the left or to the right of the common ones; those are common
+    to its half. Yields the half's first and last window and its common bytes.
+    """
+    step = (length - (end - begin) + 1) // 2
+    last, cut = len(part) - length, begin - step
+    if cut >= 0:
+        yield 0, min(cut, last), cut, end
+    if cut < last:
+        yield max(cut + 1, 0), last, begin, end + step
+
+
+def _anchor_places(part: bytes, anchor: int, length: int) -> Iterator[tuple[int, int, int]]:
+    """The windows of ``part`` by the first place of their anchor: first and last window, and the place."""
+    low = np.uint64((1 << 63) - 1)
+    grams = RollingHash(np.frombuffer(part, np.uint8)).grams(GRAM) & low
+    first, last = 0, len(part) - length
+    for place in np.flatnonzero(grams == (np.int64(anchor).astype(np.uint64) & low)).tolist():
+        if first <= min(place, last):
+            yield first, min(place, last), place
+            first = place + 1
+
+
+def split_groups(parts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Split the groups of ``parts`` (h, n, text_key, at, part) until each has at most ``GROUP_BYTES``.
+
+    Equal windows have their anchor at the same place, and so the same bytes beside it. Each round names a group by more
+    of these bytes, half of those that are left, so a group ends as one window at the latest. Returns the parts of groups
+    that still have to be searched, and the spans (text_key, begin, end) of parts found to repeat as a whole.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for h, n, key, at, part, begin, end in zip(*(batch[c].to_pylist() for c in held), strict=True):
+                if begin is None:
+                    places = [(a, b, place - a, place - a + GRAM) for a, b, place in _anchor_places(part, h, length)]
+                else:
+                    places = [(0, len(part) - length, begin, end)]
+                for first, last, begin, end in places:
+                    around = part[first : last + length]
+                    for a, b, x, y in _split_part(around, begin, end, length):
+                        names = (_name(around[x:y]), n, key, at + first + a, around[a : b + length], x - a, y - a)
+                        rows.append((*names, _name(names[4])))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=[*held, "c"])
+
+    held = ["h", "n", "text_key", "at", "part", "begin", "end"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+    large = parts.withColumns({"begin": F.lit(None).cast("long"), "end": F.lit(None).cast("long")})
+    small, spans = [], []
+    while True:
+        halves = materialised(
+            large.select(held).mapInArrow(
+                split, "h long, n long, text_key long, at long, part binary, begin long, end long, c long"
+            ),
+            "anchor-halves",
+        )
+        one = F.min(F.struct("text_key", "at")).alias("one")
+        kinds = halves.groupBy("h", "c").agg(F.sum("n").alias("copies"), one, F.first(F.length("part")).alias("size"))
+        whole = halves.join(kinds.where("copies > 1").select("h", "c"), ["h", "c"], "left_semi")
+        spans.append(whole.select("text_key", F.col("at").alias("begin"), (F.col("at") + F.length("part")).alias("end")))
+        sizes = kinds.groupBy("h").agg(F.count("*").alias("kinds"), F.sum("size").alias("bytes")).where("kinds > 1")
+        asked = kinds.join(sizes.select("h", "bytes"), "h").select("h", "c", "copies", "one.*", "bytes")
+        left = halves.drop("n").join(asked, ["h", "c", "text_key", "at"]).withColumnRenamed("copies", "n")
+        left = materialised(left, "anchor-groups")
+        small.append(left.where(F.col("bytes") <= GROUP_BYTES).select(parts.columns))
+        large = left.where(F.col("bytes") > GROUP_BYTES)
+        if large.isEmpty():
+            return reduce(DataFrame.unionAll, small), reduce(DataFrame.unionAll, spans)
+
+
+def _name(data: bytes) -> int:
+    """A 64-bit hash of a byte string."""
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+
 def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
     """All spans of ``texts`` (text_key, text) that a repeated string of ``length`` bytes covers: text_key, begin, end.
 
@@ -231,10 +314,10 @@ def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
     whole = runs.join(kinds.where("n > 1").select("h", "c"), ["h", "c"], "left_semi")
     whole = whole.select("text_key", F.col("at").alias("begin"), end.alias("end"))
 
-    several = kinds.groupBy("h").agg(F.count("*").alias("kinds"), F.max("inner").alias("inner"))
-    several = several.where("kinds > 1 OR inner").select("h")
-    asked = kinds.join(several, "h", "left_semi").select("h", "n", "one.*")
-    asked = asked.groupBy("text_key").agg(F.collect_list(F.struct("h", "n", "at", "windows")).alias("asked"))
+    size = F.sum(F.col("one.windows") + (length - 1))
+    several = kinds.groupBy("h").agg(F.count("*").alias("kinds"), F.max("inner").alias("inner"), size.alias("bytes"))
+    several = several.where("kinds > 1 OR inner").select("h", (F.col("bytes") > GROUP_BYTES).alias("large"))
+    several = materialised(several, "anchor-sizes")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,9 +327,18 @@ def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(dict(zip(cuts.names, zip(*rows, strict=True), strict=True)), schema=cuts)
 
     cuts = pa.schema([*((c, pa.int64()) for c in ("h", "n", "text_key", "at")), ("part", pa.binary())])
-    parts = texts.join(asked, "text_key").select("text_key", "text", "asked").mapInArrow(
-        cut, "h long, n long, text_key long, at long, part binary"
-    )
+
+    def surroundings(anchors: DataFrame) -> DataFrame:
+        asked = kinds.join(anchors, "h", "left_semi").select("h", "n", "one.*")
+        asked = asked.groupBy("text_key").agg(F.collect_list(F.struct("h", "n", "at", "windows")).alias("asked"))
+        return texts.join(asked, "text_key").select("text_key", "text", "asked").mapInArrow(
+            cut, "h long, n long, text_key long, at long, part binary"
+        )
+
+    parts, large = surroundings(several.where("NOT large")), several.where("large")
+    if not large.isEmpty():
+        split, repeated = split_groups(surroundings(large).dropDuplicates(["h", "text_key", "at"]), length)
+        parts, whole = parts.unionAll(split), whole.unionAll(repeated)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = {}, 0, None

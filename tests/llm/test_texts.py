@@ -69,7 +69,9 @@ def test_near_duplicates_equal_brute_force(documents, nothing):
     assert jaccard.near_duplicates(nothing).count() == 0
 
 
-def test_repeats_equal_brute_force(documents, nothing):
+@pytest.mark.parametrize("group_bytes", [repeats.GROUP_BYTES, 1000])
+def test_repeats_equal_brute_force(documents, nothing, monkeypatch, group_bytes):
+    monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
     length = 300
     texts = [(r[0], (r[1] or "").encode()) for r in _texts()]
     seen = Counter(t[i : i + length] for _, t in texts for i in range(len(t) - length + 1) if len(t) < 50_000)
@@ -91,6 +93,25 @@ def test_repeats_equal_brute_force(documents, nothing):
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_surroundings_of_a_shared_passage_are_searched_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 20_000)
+    draw, searched = random.Random(9), []
+
+    def noted(parts, length):
+        searched.append(split(parts, length)[0].groupBy("h").agg(F.sum(F.length("part")).alias("n")).agg(F.max("n")).first()[0])
+        return split(parts, length)
+
+    split = repeats.split_groups
+    monkeypatch.setattr(repeats, "split_groups", noted)
+    passage, own = ("".join(draw.choices("abcdefgh ", k=n)) for n in (250, 500))
+    texts = ["".join(draw.choices("abcdefgh ", k=500)) + passage + "".join(draw.choices("abcdefgh ", k=500)) for _ in range(400)]
+    texts += [own[:200] + passage + own[200:], "x" + own[:200] + passage + own[200:] + "y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r["doc_id"]: r["n_removed"] for r in repeats.without_repeats(docs).where("n_removed > 0").collect()}
+    assert removed == {400: 750, 401: 750}
+    assert searched and (searched[0] or 0) <= 20_000
+
+
 def test_token_counts_equal_greedy_cutting(documents, nothing):
     end = tokens.WORD_END
     pieces = [(c,) for c in b"abcdefghijklmnopqrstuvwxyz\xc3\xa9"] + [(*b"ab",), (*b"abc",), (*b"bcd", end), (*b"cde",), (end,), (*b"de", end)]
