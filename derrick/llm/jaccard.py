@@ -13,13 +13,14 @@ count matrices inside the tasks; the rows that leave a task are the links that c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from derrick.llm.common import RollingHash, connected_components, materialised, mixed, text_pieces, word_bounds
 
@@ -65,18 +66,19 @@ def _set_key(grams: np.ndarray) -> int:
     return int(mixed(grams + np.uint64(len(grams))).sum().astype(np.int64)) or 1
 
 
-def _sets(documents: DataFrame, size: int) -> DataFrame:
-    """Each document's set: doc_id, set_key (NULL when it is empty) and n_shingles."""
+def _sets(documents: DataFrame, size: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Each document's set: doc_id, the columns ``keep``, set_key (NULL when it is empty) and n_shingles."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(_set_key(g) if len(g) else None, len(g)) for g in gram_sets(batch["text"], size)]
             keys, sizes = zip(*sets, strict=True) if sets else ((), ())
-            columns = [batch["doc_id"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "set_key", "n_shingles"])
+            columns = [*(batch[c] for c in kept.names), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept.names, "set_key", "n_shingles"])
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(read, "doc_id long, set_key long, n_shingles long")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), *keep, "text")
+    kept = texts.drop("text").schema
+    return texts.mapInArrow(read, StructType([*kept, *(StructField(c, LongType()) for c in ("set_key", "n_shingles"))]))
 
 
 def shared_counts(documents: DataFrame, size: int, fragments: int) -> DataFrame:
@@ -286,9 +288,24 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, frag
     the comparison. Rows without a doc_id link like others, and get their group's smallest doc_id or NULL. N-grams and
     sets go by 64-bit hashes.
     """
+    grouped = grouped_documents(documents, (), size, percent, fragments)
+    least = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(least, "component", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
+def grouped_documents(
+    documents: DataFrame, keep: Sequence[str], size: int = 5, percent: int = 80, fragments: int | None = None
+) -> DataFrame:
+    """The rows of ``documents`` without their texts: doc_id, the columns ``keep``, n_shingles and component.
+
+    ``component`` names the group of near copies as in ``near_duplicates``, also for rows without a doc_id; it is NULL for
+    texts without words.
+    """
     spark = documents.sparkSession
     fragments = fragments or max(MIN_FRAGMENTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    members = materialised(_sets(documents, size), "gram-sets")
+    members = materialised(_sets(documents, size, keep), "gram-sets")
     distinct = members.where("set_key IS NOT NULL").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     partly = shared_counts(documents, size, fragments).where("shared > 0")
     left = distinct.join(partly, "set_key").where(F.col("shared") * 100 >= F.col("n_shingles") * percent)
@@ -305,7 +322,4 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, frag
 
     groups = connected_components(similar_sets(sets, percent)).withColumnRenamed("node", "set_key")
     grouped = members.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    least = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(least, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    return grouped.select("doc_id", *keep, "n_shingles", "component")

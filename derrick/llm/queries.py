@@ -54,8 +54,11 @@ def near_duplicate_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, corpus: str) -> DataFrame:
-    """Every document's place in training sequences of 8192 bytes."""
-    return packing.pack(spark.read.parquet(f"{corpus}/documents.parquet"), 8192)
+    """Every document's place in training sequences of 8192 bytes, none of which holds two near copies."""
+    documents = spark.read.parquet(f"{corpus}/documents.parquet")
+    documents = documents.withColumns({"n_bytes": F.octet_length("text"), "copy": F.xxhash64("text")})
+    grouped = jaccard.grouped_documents(documents, ["source", "n_bytes", "copy"])
+    return packing.pack(grouped, 8192, F.col("n_bytes"), F.coalesce("component", "copy"))
 
 
 def encoded_documents(spark: SparkSession, corpus: str) -> DataFrame:

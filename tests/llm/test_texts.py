@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from derrick.llm import chat, jaccard, lattice, packing, quality, repeats, tokens, warc
+from derrick.llm import chat, jaccard, lattice, packing, quality, queries, repeats, tokens, warc
 from derrick.sources.lake import new_run_dir
 
 DOCUMENT = "doc_id long, text string, source string, component long, n long"
@@ -179,6 +179,17 @@ def test_packing_fills_sequences_across_sources_that_lie_apart(spark):
     assert placed.select("sequence_id").distinct().count() < 3200
 
 
+def test_packed_sequences_hold_no_near_copies(spark):
+    draw, rows = random.Random(2), []
+    for group in range(5):
+        words = ["".join(draw.choices("etaoinshr", k=5)) for _ in range(80)]
+        rows += [(group * 10 + i, " ".join([*words, f"end{i}"]), f"s{i}") for i in range(10)]
+    root = new_run_dir(spark, "corpus")
+    spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1).write.parquet(f"{root}/documents.parquet")
+    placed = [(r["sequence_id"], r["doc_id"] // 10) for r in queries.packed_documents(spark, root).collect()]
+    assert len(placed) == len(set(placed)) == 50
+
+
 def test_quality_on_held_out_texts(spark, nothing):
     draw, rows, labels = random.Random(1), [], []
     for i in range(400):
