@@ -28,10 +28,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest doc_id; rows without an id stay."""
-    kept = jaccard.near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.where("doc_id IS NOT NULL").join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
-    return named.unionAll(docs.where("doc_id IS NULL"))
+    """Keep one row of each group of near copies, the one with the smallest doc_id; rows without an id stay."""
+    named = docs.where("doc_id IS NOT NULL")
+    rows = jaccard.grouped_documents(docs, ()).where("doc_id IS NOT NULL")
+    rows = rows.groupBy(F.coalesce("component", "row_key").alias("component"), "doc_id", "row_key").agg(F.count("*").alias("n"))
+    kept = rows.groupBy("component").agg(F.min(F.struct("doc_id", "row_key", "n")).alias("one"))
+    kept = materialised(kept.select(F.col("one.row_key").alias("_row"), "one.n").distinct(), "kept-rows")
+    keyed = named.withColumn("_row", jaccard.row_key())
+    out, repeated = keyed.join(kept.where("n = 1"), "_row", "left_semi"), kept.where("n > 1")
+    if not repeated.isEmpty():
+        out = out.unionAll(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return out.select(docs.columns).unionAll(docs.where("doc_id IS NULL"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

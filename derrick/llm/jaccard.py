@@ -18,7 +18,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -295,31 +295,36 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, frag
     )
 
 
+def row_key() -> Column:
+    """A name of a document's row from its doc_id and text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def grouped_documents(
     documents: DataFrame, keep: Sequence[str], size: int = 5, percent: int = 80, fragments: int | None = None
 ) -> DataFrame:
-    """The rows of ``documents`` without their texts: doc_id, the columns ``keep``, n_shingles and component.
+    """The rows of ``documents`` without their texts: doc_id, row_key, the columns ``keep``, n_shingles and component.
 
+    ``row_key`` is never NULL; only rows with equal doc_id and text share it.
     ``component`` names the group of near copies as in ``near_duplicates``, also for rows without a doc_id; it is NULL for
     texts without words.
     """
     spark = documents.sparkSession
     fragments = fragments or max(MIN_FRAGMENTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    members = materialised(_sets(documents, size, keep), "gram-sets")
-    distinct = members.where("set_key IS NOT NULL").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
+    rows = documents.withColumn("row_key", row_key())
+    members = materialised(_sets(rows, size, ["row_key", *keep]), "gram-sets")
+    distinct = members.where("set_key IS NOT NULL").groupBy("set_key", "n_shingles").agg(F.min("row_key").alias("row_key"))
     partly = shared_counts(documents, size, fragments).where("shared > 0")
     left = distinct.join(partly, "set_key").where(F.col("shared") * 100 >= F.col("n_shingles") * percent)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, grams in zip(batch["set_key"].to_pylist(), gram_sets(batch["text"], size), strict=True):
-                if len(grams) and _set_key(grams) == key:  # another text may have the same doc_id
-                    yield pa.RecordBatch.from_pydict({"node": [key], "grams": [grams.tobytes()]})
+                yield pa.RecordBatch.from_pydict({"node": [key], "grams": [grams.tobytes()]})
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.join(left.select("doc_id", "set_key"), "doc_id").select("set_key", "text")
+    found = rows.select("row_key", "text").join(left.select("row_key", "set_key"), "row_key").select("set_key", "text")
     sets = materialised(found.mapInArrow(read, "node long, grams binary").dropDuplicates(["node"]), "near-sets")
 
     groups = connected_components(similar_sets(sets, percent)).withColumnRenamed("node", "set_key")
     grouped = members.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    return grouped.select("doc_id", *keep, "n_shingles", "component")
+    return grouped.select("doc_id", "row_key", *keep, "n_shingles", "component")

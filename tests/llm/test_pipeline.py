@@ -40,3 +40,11 @@ def test_repeated_passages_of_51_words_are_cut(spark):
     docs = spark.createDataFrame([(i, t, "s", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, source string, n_chars long")
     kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
     assert kept == {i: t.replace(usual, "").replace(short, "") for i, t in enumerate(texts)}
+
+
+def test_one_row_of_each_group_of_near_copies_is_kept(spark):
+    text, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(1, text), (1, text), (2, text + " more"), (2, other), (3, ""), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, corpus_pipeline.drop_near_copies(spark, docs, "").collect()), key=str)
+    assert kept == sorted([rows[0], *rows[3:]], key=str)

@@ -69,6 +69,13 @@ def test_near_duplicates_equal_brute_force(documents, nothing):
     assert jaccard.near_duplicates(nothing).count() == 0
 
 
+def test_a_text_without_an_id_links_its_near_copies(spark):
+    words = [f"w{i}" for i in range(80)]
+    rows = [(1, " ".join(words[:60])), (None, " ".join(words[:70])), (2, " ".join(words))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["component_id"] for r in jaccard.near_duplicates(docs).collect()} == {1}
+
+
 @pytest.mark.parametrize("group_bytes", [repeats.GROUP_BYTES, 1000])
 def test_repeats_equal_brute_force(documents, nothing, monkeypatch, group_bytes):
     monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
