@@ -10,7 +10,7 @@ every repeated byte.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from hashlib import blake2b
 
@@ -191,13 +191,34 @@ def merged(begin: np.ndarray, end: np.ndarray, ends: np.ndarray | None = None) -
     return begin[np.append(True, new)], end[np.append(new, True)]
 
 
-def _frequent_anchors(texts: DataFrame, length: int) -> Broadcast:
+def _word_codes(column: pa.Array) -> pa.Array:
+    """The texts with every word replaced by a code of ``WORD_CODE`` bytes, without white space.
+
+    Only the first byte of a code is the mark, so equal strings of codes have their words at the same places.
+    """
+    out = []
+    for _, data, offsets in text_pieces(column):
+        starts, ends, rows = word_bounds(data, offsets)
+        hashes = RollingHash(data).slices(starts, ends)
+        codes = np.full((len(hashes), WORD_CODE), ord("~"), np.uint8)
+        for i in range(1, WORD_CODE):
+            codes[:, i] = ord("0") + ((hashes >> np.uint64(6 * i)) & np.uint64(63)).astype(np.uint8)
+        buffers = [None, pa.py_buffer((rows * WORD_CODE).astype(np.int64)), pa.py_buffer(codes)]
+        out.append(pa.Array.from_buffers(pa.large_binary(), len(rows) - 1, buffers))
+    return pa.concat_arrays(out) if out else pa.array([], pa.large_binary())
+
+
+def _bytes(column: pa.Array) -> pa.Array:
+    return column.cast(pa.large_binary())
+
+
+def _frequent_anchors(texts: DataFrame, length: int, coded: Callable[[pa.Array], pa.Array]) -> Broadcast:
     """The most frequent anchors, at most ``MAX_FREQUENT``, sorted."""
     none = np.empty(0, np.uint64)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for anchors, *_ in anchored_windows(batch["text"], length, none):
+            for anchors, *_ in anchored_windows(coded(batch["text"]), length, none):
                 values, counts = np.unique(anchors, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(counts)], names=["h", "n"])
 
@@ -285,17 +306,21 @@ def _name(data: bytes) -> int:
     return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
 
 
-def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
+def repeated_passages(
+    texts: DataFrame, length: int, coded: Callable[[pa.Array], pa.Array] = _bytes
+) -> DataFrame:
     """All spans of ``texts`` (text_key, text) that a repeated string of ``length`` bytes covers: text_key, begin, end.
 
+    ``coded`` turns texts into the byte strings that are searched, inside the tasks that read them.
     Rows with the same text_key have the same text, and count as many times as they occur.
     """
-    frequent = _frequent_anchors(texts, length)
+    frequent = _frequent_anchors(texts, length, coded)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["text_key"].to_numpy()
-            for anchors, covered, rows, first, sizes, inner in anchored_windows(batch["text"], length, frequent.value):
+            windows = anchored_windows(coded(batch["text"]), length, frequent.value)
+            for anchors, covered, rows, first, sizes, inner in windows:
                 columns = (anchors.astype(np.int64), covered.astype(np.int64), keys[rows], first, sizes, inner)
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=names)
 
@@ -321,8 +346,8 @@ def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, wanted in zip(*(batch[c].to_pylist() for c in ("text_key", "text", "asked")), strict=True):
-                text = text.encode()
+            columns = batch["text_key"], coded(batch["text"]), batch["asked"]
+            for key, text, wanted in zip(*(c.to_pylist() for c in columns), strict=True):
                 rows = [(w["h"], w["n"], key, w["at"], text[w["at"] : w["at"] + w["windows"] + length - 1]) for w in wanted]
                 yield pa.RecordBatch.from_pydict(dict(zip(cuts.names, zip(*rows, strict=True), strict=True)), schema=cuts)
 
@@ -381,27 +406,6 @@ def _character_spans(text: bytes, begin: np.ndarray, end: np.ndarray) -> tuple[n
     return tuple(np.array(rows, np.int64).reshape(-1, 2).T)
 
 
-def _word_codes(texts: DataFrame) -> DataFrame:
-    """``texts`` (text_key, text) with every word replaced by a code of ``WORD_CODE`` bytes, without white space.
-
-    Only the first byte of a code is the mark, so equal strings of codes have their words at the same places.
-    """
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in text_pieces(batch["text"]):
-                starts, ends, rows = word_bounds(data, offsets)
-                hashes = RollingHash(data).slices(starts, ends)
-                codes = np.full((len(hashes), WORD_CODE), ord("~"), np.uint8)
-                for i in range(1, WORD_CODE):
-                    codes[:, i] = ord("0") + ((hashes >> np.uint64(6 * i)) & np.uint64(63)).astype(np.uint8)
-                places = pa.py_buffer((rows * WORD_CODE).astype(np.int32))
-                coded = pa.StringArray.from_buffers(len(rows) - 1, places, pa.py_buffer(codes))
-                yield pa.RecordBatch.from_arrays([batch["text_key"].slice(first, len(coded)), coded], names=["text_key", "text"])
-
-    return texts.select("text_key", "text").mapInArrow(read, "text_key long, text string")
-
-
 def _spans_of_words(text: bytes, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes from the first to the last word that each span of word codes covers whole."""
     starts, ends, _ = word_bounds(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
@@ -423,9 +427,8 @@ def without_repeats(
     of so many words that covers it also starts anywhere else, whatever white space stands between them.
     """
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    if words:
-        texts, length = _word_codes(texts), words * WORD_CODE
-    spans = repeated_passages(texts, length).groupBy("text_key").agg(F.collect_set(F.struct("begin", "end")).alias("_spans"))
+    spans = repeated_passages(texts, words * WORD_CODE, _word_codes) if words else repeated_passages(texts, length)
+    spans = spans.groupBy("text_key").agg(F.collect_set(F.struct("begin", "end")).alias("_spans"))
     spans = materialised(spans, "repeats")
     keyed = documents.withColumn("_key", F.xxhash64(F.coalesce("text", F.lit(""))))
     joined = keyed.join(spans.withColumnRenamed("text_key", "_key"), "_key", "left").drop("_key")
