@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from derrick.llm import jaccard, lattice, packing, quality, repeats, tokens, topk, vectors, warc
+from derrick.llm import alignment, jaccard, lattice, packing, quality, repeats, secrets, tokens, topk, vectors, warc
 from derrick.sources.lake import new_run_dir
 
 
@@ -68,3 +68,18 @@ def encoded_documents(spark: SparkSession, corpus: str) -> DataFrame:
     return lattice.decode(lattice.encode(documents, pieces), pieces).select(
         "doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256")
     )
+
+
+def aligned_tokens(spark: SparkSession, corpus: str) -> DataFrame:
+    """How the byte-level tokens of every document line up with its word pieces, with the files in the folder that TOKENIZER_DIR names."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(
+        spark.read.parquet(f"{corpus}/documents.parquet"),
+        alignment.read_byte_vocabulary(os.path.join(folder, "byte_bpe_50k.json")),
+        alignment.read_piece_model(os.path.join(folder, "piece_bpe_32k.model")),
+    )
+
+
+def document_secrets(spark: SparkSession, corpus: str) -> DataFrame:
+    """The credentials in every document, by patterns and by the formats learned from what the patterns find."""
+    return secrets.find_secrets(spark.read.parquet(f"{corpus}/documents.parquet"))
