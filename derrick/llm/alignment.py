@@ -14,7 +14,6 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +36,14 @@ BREAK = re.compile(r"(?<=\S) ")
 LONG_SPACE = re.compile(r"\s{4096}")
 #: A pair with at least this share of all links is frequent, so there are at most so many.
 FREQUENT_PAIRS = 1 << 19
-#: Links of one row of the intermediate table, and links counted at once.
-ROW_LINKS = 1 << 20
-COUNTED_LINKS = 1 << 22
+#: Tokens compared one by one before the steps double.
+SINGLE_STEPS = 8
+#: Links of one row of the intermediate table, links held before they are written, and pairs held before theirs are.
+ROW_LINKS = 256
+HELD_LINKS = 1 << 19
+HELD_PAIRS = 1 << 20
 
-_LINKED = "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, a array<int>, b array<int>"
+_DOCUMENT = ["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256"]
 
 
 def read_byte_vocabulary(path: str) -> str:
@@ -81,15 +83,23 @@ def _piece_bytes(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
 
 def one_to_one(ends_a: list[int], ends_b: list[int], i: int, j: int) -> int:
     """How many tokens from ``i`` and ``j`` on end together, one by one."""
-    run, step = 0, 1
-    while (part := ends_a[i + run : i + run + step]) and part == ends_b[j + run : j + run + step]:
+    last = min(len(ends_a) - i, len(ends_b) - j)
+    run = 1
+    while run < last and ends_a[i + run] == ends_b[j + run]:
+        run += 1
+        if run == SINGLE_STEPS:
+            break
+    else:
+        return run
+    step = SINGLE_STEPS
+    while ends_a[i + run : i + run + step] == ends_b[j + run : j + run + step] and run < last:
         run += step
         step *= 2
     while step > 1:
         step //= 2
-        if (part := ends_a[i + run : i + run + step]) and part == ends_b[j + run : j + run + step]:
-            run += len(part)
-    return min(run, len(ends_a) - i, len(ends_b) - j)
+        if ends_a[i + run : i + run + step] == ends_b[j + run : j + run + step]:
+            run += step
+    return min(run, last)
 
 
 def groups(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int, int, int]]:
@@ -128,7 +138,9 @@ class _Aligner:
             self.bytes_a[i] = token
         self.bytes_b = _piece_bytes(self.pieces)
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in s], np.int64) for s in (self.bytes_a, self.bytes_b))
-        self.names = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        # Ids as they are written at the end of a group.
+        self.names_a = [f"{i}|" for i in range(len(self.bytes_a))]
+        self.names_b = [f"{i};" for i in range(len(self.bytes_b))]
 
     def _byte_level_ids(self, text: str) -> list[int]:
         if not LONG_SPACE.search(text):
@@ -137,7 +149,7 @@ class _Aligner:
         slower.encode_special_tokens = True
         return slower.encode(text, add_special_tokens=False).ids
 
-    def align(self, text: str) -> tuple[int, int, list[np.ndarray], list[np.ndarray], str] | None:
+    def align(self, text: str) -> tuple[int, int, np.ndarray, np.ndarray, str] | None:
         """Tokens of each side, the linked ids, and the digest of the groups; None if the tokens don't make up the text."""
         n_a, n_b, linked_a, linked_b, digest, at = 0, 0, [], [], hashlib.sha256(), 0
         while at <= len(text):
@@ -147,88 +159,98 @@ class _Aligner:
             # The space in front of each part is that before the text, or the one at which it was cut.
             whole = (" " + part).encode()
             a, b = self._byte_level_ids(" " + part), self.pieces.encode(part, num_threads=1)
-            if b"".join(map(self.bytes_a.__getitem__, a)) != whole or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
-                return None
             ids_a, ids_b = np.array(a, np.int32), np.array(b, np.int32)
             ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]).tolist(), np.cumsum(self.sizes_b[ids_b]).tolist()
-            names_a, names_b = [self.names[i] for i in a], [self.names[i] for i in b]
-            texts, last_a, last_b = [], [], []
+            if ends_a[-1] != len(whole) or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
+                return None
+            names_a, names_b = list(map(self.names_a.__getitem__, a)), list(map(self.names_b.__getitem__, b))
+            closes_a, closes_b = np.ones(len(a), bool), np.ones(len(b), bool)
+            written = []
             for i, to_i, j, to_j in groups(ends_a, ends_b):
-                if to_i - i == to_j - j and ends_a[i] == ends_b[j]:
-                    texts += map("|".join, zip(names_a[i:to_i], names_b[j:to_j]))
-                    last_a += a[i:to_i]
-                    last_b += b[j:to_j]
+                if ends_a[i] == ends_b[j]:
+                    both = [""] * (2 * (to_i - i))
+                    both[::2], both[1::2] = names_a[i:to_i], names_b[j:to_j]
+                    written += both
                 else:
-                    texts.append(",".join(names_a[i:to_i]) + "|" + ",".join(names_b[j:to_j]))
-                    last_a.append(a[to_i - 1])
-                    last_b.append(b[to_j - 1])
-            digest.update(((";" if at else "") + ";".join(texts)).encode())
+                    closes_a[i : to_i - 1] = closes_b[j : to_j - 1] = False
+                    written.append(",".join(map(str, a[i:to_i])) + "|" + ",".join(map(str, b[j:to_j])) + ";")
+            digest.update("".join(written).encode()[: None if cut else -1])
             n_a, n_b = n_a + len(a), n_b + len(b)
-            linked_a.append(np.array(last_a, np.int32))
-            linked_b.append(np.array(last_b, np.int32))
+            linked_a.append(ids_a[closes_a])
+            linked_b.append(ids_b[closes_b])
             at = end + 1
-        return n_a, n_b, linked_a, linked_b, digest.hexdigest()
+        return n_a, n_b, np.concatenate(linked_a), np.concatenate(linked_b), digest.hexdigest()
 
 
-def _linked(documents: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
-    """The tokens' groups of every document. Its links may take several rows, of which the first has the other columns."""
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, model))
-    schema = pa.schema(
-        [("row", pa.int64()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64())]
-        + [("groups_sha256", pa.string()), ("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))]
-    )
-    none = np.empty(0, np.int32)
-
-    def rows(batch: pa.RecordBatch, aligner: _Aligner) -> Iterator[tuple]:
-        for row, doc_id, text in zip(*batch.columns):
-            text = text.as_py()
-            found = aligner.align(text) if text else None
-            n_a, n_b, linked_a, linked_b, digest = found or (0, 0, [none], [none], "")
-            a, b = np.concatenate(linked_a), np.concatenate(linked_b)
-            yield row.as_py(), doc_id.as_py(), n_a, n_b, len(a), digest, a[:ROW_LINKS], b[:ROW_LINKS]
-            for at in range(ROW_LINKS, len(a), ROW_LINKS):
-                yield row.as_py(), None, None, None, None, None, a[at : at + ROW_LINKS], b[at : at + ROW_LINKS]
+def _links(batch: pa.RecordBatch) -> np.ndarray:
+    """The links of a batch, each as one number."""
+    a, b = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in "ab")
+    return a << 32 | b
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _Aligner(*shared.value)
-        for batch in batches:
-            held, links = [], 0
-            for row in rows(batch, aligner):
-                held.append(row)
-                links += len(row[-1])
-                if links >= ROW_LINKS:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
-                    held, links = [], 0
-            if held:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
-    numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return materialised(numbered.mapInArrow(run, _LINKED), "token-links")
+class _PairCounts:
+    """How often each pair was linked in the documents seen so far."""
 
+    def __init__(self):
+        self.pairs, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
 
-def _pairs(batch: pa.RecordBatch) -> np.ndarray:
-    """The links of a batch, each as one number."""
-    a, b = (batch.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in "ab")
-    return a << 32 | b
+    def add(self, pairs: np.ndarray) -> None:
+        pairs, counts = np.unique(pairs, return_counts=True)
+        self.pairs, place = np.unique(np.concatenate([self.pairs, pairs]), return_inverse=True)
+        self.counts = np.bincount(place, np.concatenate([self.counts, counts])).astype(np.int64)
 
 
-def _pair_counts(linked: DataFrame) -> DataFrame:
-    """How often each pair is linked (n), and whether that is the most for its second id (best)."""
+def _aligned(documents: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
+    """Three kinds of rows, written in one pass over the texts: documents, their links in short lists, and pair counts.
+
+    Columns of other kinds are NULL. Pairs are counted per task here, so they may come several times.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, model))
+    types = {"groups_sha256": pa.string(), "a": pa.list_(pa.int32()), "b": pa.list_(pa.int32())}
+    schema = pa.schema([(c, types.get(c, pa.int64())) for c in [*_DOCUMENT, "a", "b", "pair", "n"]])
+
+    def batch_of(**columns: pa.Array) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
+
+    def link_rows(rows: list[int], links: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        sizes = np.array([len(a) for a, _ in links])
+        lists = -(-sizes // ROW_LINKS)
+        within = np.arange(lists.sum()) - np.repeat(np.cumsum(lists) - lists, lists)
+        starts = np.repeat(np.cumsum(sizes) - sizes, lists) + within * ROW_LINKS
+        offsets = pa.array(np.append(starts, sizes.sum()), pa.int32())
+        a, b = (pa.ListArray.from_arrays(offsets, np.concatenate(side)) for side in zip(*links))
+        return batch_of(row=pa.array(np.repeat(rows, lists), pa.int64()), a=a, b=b)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                held.append(_pairs(batch))
-                size += len(held[-1])
-            if size >= COUNTED_LINKS or batch is None and size:
-                pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
-                held, size = [], 0
-
-    counts = linked.select("a", "b").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    of_b = Window.partitionBy(F.col("pair").bitwiseAND((1 << 32) - 1))
-    return materialised(counts.select("pair", "n", (F.col("n") == F.max("n").over(of_b)).alias("best")), "token-pairs")
+        aligner, seen = _Aligner(*shared.value), _PairCounts()
+        for batch in batches:
+            found, rows, links, held = [], [], [], 0
+            for number, (row, doc_id, text) in enumerate(zip(*batch.columns), 1):
+                text = text.as_py()
+                aligned = aligner.align(text) if text else None
+                n_a, n_b, a, b, digest = aligned or (0, 0, (), (), "")
+                found.append((row.as_py(), doc_id.as_py(), n_a, n_b, len(a), digest))
+                if aligned:
+                    rows.append(row.as_py())
+                    links.append((a, b))
+                    held += len(a)
+                if links and (held >= HELD_LINKS or number == len(batch)):
+                    written = link_rows(rows, links)
+                    seen.add(_links(written))
+                    yield written
+                    rows, links, held = [], [], 0
+            if found:
+                yield batch_of(**{c: pa.array(x, schema.field(c).type) for c, x in zip(_DOCUMENT, zip(*found))})
+            if len(seen.pairs) >= HELD_PAIRS:
+                yield batch_of(pair=pa.array(seen.pairs), n=pa.array(seen.counts))
+                seen = _PairCounts()
+        if len(seen.pairs):
+            yield batch_of(pair=pa.array(seen.pairs), n=pa.array(seen.counts))
+
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sql = "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, a array<int>, b array<int>, pair long, n long"
+    return materialised(numbered.mapInArrow(run, sql), "token-links")
 
 
 def align_tokens(documents: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
@@ -244,10 +266,12 @@ def align_tokens(documents: DataFrame, vocabulary: str, model: bytes) -> DataFra
     documents among the pairs of its second id; ``count_sum``, how often the pairs are linked, summed over the links;
     ``groups_sha256``, the digest of the groups written as ``a1,a2|b1;a3|b2,b3``, empty without tokens.
     """
-    linked = _linked(documents, vocabulary, model)
-    counts = _pair_counts(linked)
-    links = counts.agg(F.sum("n")).first()[0] or 0
-    is_frequent = F.col("n") * FREQUENT_PAIRS >= links
+    aligned = _aligned(documents, vocabulary, model)
+    counts = aligned.where("n IS NOT NULL").groupBy("pair").agg(F.sum("n").alias("n"))
+    of_b = Window.partitionBy(F.col("pair").bitwiseAND((1 << 32) - 1))
+    counts = materialised(counts.withColumn("best", F.col("n") == F.max("n").over(of_b)), "token-pairs")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    is_frequent = F.col("n") * FREQUENT_PAIRS >= total
     frequent = counts.where(is_frequent).toPandas().sort_values("pair")
     shared = documents.sparkSession.sparkContext.broadcast([frequent[c].to_numpy() for c in ("pair", "n", "best")])
 
@@ -257,26 +281,25 @@ def align_tokens(documents: DataFrame, vocabulary: str, model: bytes) -> DataFra
         known = np.append(known, np.int64(-1))
         n, best = np.append(n, 0), np.append(best, False).astype(np.int64)
         for batch in batches:
-            pairs = _pairs(batch)
-            ends = np.cumsum(pc.list_value_length(batch.column("a")).to_numpy(zero_copy_only=False))
+            if not len(batch):
+                continue
+            pairs = _links(batch)
+            starts = np.append(0, np.cumsum(pc.list_value_length(batch.column("a")).to_numpy()))
             at = np.searchsorted(known[:-1], pairs)
             rare = known[at] != pairs
             at[rare] = len(known) - 1
-            totals = [np.diff(np.append(0, np.append(0, np.cumsum(x[at]))[ends])) for x in (n, best)]
-            offsets = np.append(0, np.append(0, np.cumsum(rare))[ends])
-            others = pa.LargeListArray.from_arrays(offsets, pairs[rare])
-            columns = [batch.column("row"), *map(pa.array, totals), others.cast(pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "count_sum", "n_best", "pairs"])
-
-    found = materialised(
-        linked.select("row", "a", "b").mapInArrow(run, "row long, count_sum long, n_best long, pairs array<long>"), "link-counts"
-    )
+            totals = [pa.array(np.add.reduceat(x[at], starts[:-1])) for x in (n, best)]
+            others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare))[starts], pa.int32()), pairs[rare])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *totals, others], names=["row", "count_sum", "n_best", "pairs"])
+
+    links = aligned.where("a IS NOT NULL").select("row", "a", "b")
+    found = materialised(links.mapInArrow(run, "row long, count_sum long, n_best long, pairs array<long>"), "link-counts")
     rare = found.select("row", F.explode("pairs").alias("pair")).join(counts.where(~is_frequent), "pair")
     rare = rare.select("row", F.col("n").alias("count_sum"), F.col("best").cast("long").alias("n_best"))
-    own = [c for c in linked.columns if c not in "ab"]
-    parts = linked.select(own).unionByName(found.drop("pairs"), True).unionByName(rare, True)
+    parts = aligned.where("n_a IS NOT NULL").select(_DOCUMENT).unionByName(found.drop("pairs"), True).unionByName(rare, True)
     sums = parts.groupBy("row").agg(
-        *[F.max(c).alias(c) for c in own if c != "row"], *[F.sum(c).alias(c) for c in ("n_best", "count_sum")]
+        *[F.max(c).alias(c) for c in _DOCUMENT[1:]],
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_best", "count_sum")],
     )
     return sums.select(
         "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
