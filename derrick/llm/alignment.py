@@ -10,6 +10,7 @@ pairs, whose number is bounded, are then looked up inside the tasks and only the
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import re
@@ -30,7 +31,7 @@ from derrick.llm.tokens import _byte_letters
 #: How the byte-level vocabulary cuts texts before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longer texts are cut in front of a space that follows a word; neither tokenizer has tokens across such a place.
-TEXT_CHARS = 1 << 16
+TEXT_CHARS = 1 << 12
 BREAK = re.compile(r"(?<=\S) ")
 #: The fast splitter runs out of stack on longer runs of white space.
 LONG_SPACE = re.compile(r"\s{4096}")
@@ -223,6 +224,14 @@ def _aligned(documents: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
         return batch_of(row=pa.array(np.repeat(rows, lists), pa.int64()), a=a, b=b)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Tokens come in long lists without cycles; looking for cycles in them takes a third of the time.
+        gc.disable()
+        try:
+            yield from aligned_batches(batches)
+        finally:
+            gc.enable()
+
+    def aligned_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, seen = _Aligner(*shared.value), _PairCounts()
         for batch in batches:
             found, rows, links, held = [], [], [], 0

@@ -80,6 +80,18 @@ class RollingHash:
         return mixed((self.sums[n:] - self.sums[:count]) * powers(BASE_INVERSE, count))
 
 
+def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int = 1 << 15) -> np.ndarray:
+    """The hashes of ascending slices without overlap, as ``RollingHash`` gives them, from about ``size`` bytes at a time."""
+    out, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(int(np.searchsorted(ends, begin + size, "right")), first + 1)
+        rolling = RollingHash(data[begin : ends[last - 1]])
+        out[first:last] = rolling.slices(starts[first:last] - begin, ends[first:last] - begin)
+        first = last
+    return out
+
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from derrick.llm.common import RollingHash, connected_components, materialised, mixed, text_pieces, word_bounds
+from derrick.llm.common import connected_components, materialised, mixed, slice_hashes, text_pieces, word_bounds
 
 #: At least so many fragments, so that each is a small part of the n-grams on few partitions too.
 MIN_FRAGMENTS = 64
@@ -37,7 +37,7 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-cased words (runs free of ASCII white space) and the offsets of each row's words."""
     starts, ends, rows = word_bounds(data, offsets)
-    return RollingHash(_LOWER[data]).slices(starts, ends), rows
+    return slice_hashes(_LOWER[data], starts, ends), rows
 
 
 def gram_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:

@@ -20,10 +20,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from derrick.llm.common import RollingHash, materialised, text_buffers, text_pieces, word_bounds
+from derrick.llm.common import RollingHash, materialised, slice_hashes, text_buffers, text_pieces, word_bounds
 
 GRAM = 128
-PIECE = 1 << 21
+PIECE = 1 << 19
 INDEX_BYTES = 1 << 19
 #: Anchors with more occurrences than this are used only where a window has no other, up to so many of them.
 FREQUENT = 1000
@@ -199,7 +199,7 @@ def _word_codes(column: pa.Array) -> pa.Array:
     out = []
     for _, data, offsets in text_pieces(column):
         starts, ends, rows = word_bounds(data, offsets)
-        hashes = RollingHash(data).slices(starts, ends)
+        hashes = slice_hashes(data, starts, ends)
         codes = np.full((len(hashes), WORD_CODE), ord("~"), np.uint8)
         for i in range(1, WORD_CODE):
             codes[:, i] = ord("0") + ((hashes >> np.uint64(6 * i)) & np.uint64(63)).astype(np.uint8)
@@ -428,10 +428,11 @@ def without_repeats(
     """
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     spans = repeated_passages(texts, words * WORD_CODE, _word_codes) if words else repeated_passages(texts, length)
-    spans = spans.groupBy("text_key").agg(F.collect_set(F.struct("begin", "end")).alias("_spans"))
+    spans = spans.groupBy("text_key").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     spans = materialised(spans, "repeats")
-    keyed = documents.withColumn("_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    joined = keyed.join(spans.withColumnRenamed("text_key", "_key"), "_key", "left").drop("_key")
+    text = F.coalesce("text", F.lit(""))
+    keyed = documents.select(F.struct("*").alias("row"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+    joined = keyed.join(spans, "text_key", "left")
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(text, spans):
@@ -439,7 +440,7 @@ def without_repeats(
 
         rows = []
         for t, own in zip(text, spans, strict=True):
-            t = (t or "").encode()
+            t = t.encode()
             begin, end = (np.array([s[c] for s in own], np.int64) for c in ("begin", "end")) if own is not None else ([], [])
             begin, end = merged(begin, end)
             if words and len(begin):
@@ -450,6 +451,6 @@ def without_repeats(
             rows.append((kept, len(t), len(t) - len(kept), len(begin)))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    out = joined.withColumn("_cut", cut("text", "_spans"))
-    return out.withColumns({c: F.col(f"_cut.{c}") for c in ("kept", "n_bytes", "n_removed", "n_spans")}).drop("_cut", "_spans")
-
+    new = ["kept", "n_bytes", "n_removed", "n_spans"]
+    out = joined.select("row", cut("text", "spans").alias("cut"))
+    return out.select(*[F.col("row")[c].alias(c) for c in documents.columns if c not in new], *[F.col("cut")[c].alias(c) for c in new])
