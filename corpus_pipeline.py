@@ -23,29 +23,33 @@ REPEATED_WORDS = 51
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; it learns from the labelled ones among ``docs``."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = quality.with_quality(docs, model, "_score")
-    return scored.where(F.col("_score") >= QUALITY_THRESHOLD).drop("_score")
+    scored = quality.with_quality(docs.select(F.struct("*").alias("row"), "text"), model, "score")
+    return scored.where(F.col("score") >= QUALITY_THRESHOLD).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, the one with the smallest doc_id; rows without an id stay."""
-    named = docs.where("doc_id IS NOT NULL")
-    rows = jaccard.grouped_documents(docs, ()).where("doc_id IS NOT NULL")
+    """Keep one row of each group of near copies, the one with the smallest doc_id; any id goes before none.
+
+    Rows with the same id, or none, and the same text are one document.
+    """
+    rows = jaccard.grouped_documents(docs, ())
     rows = rows.groupBy(F.coalesce("component", "row_key").alias("component"), "doc_id", "row_key").agg(F.count("*").alias("n"))
-    kept = rows.groupBy("component").agg(F.min(F.struct("doc_id", "row_key", "n")).alias("one"))
-    kept = materialised(kept.select(F.col("one.row_key").alias("_row"), "one.n").distinct(), "kept-rows")
-    keyed = named.withColumn("_row", jaccard.row_key())
-    out, repeated = keyed.join(kept.where("n = 1"), "_row", "left_semi"), kept.where("n > 1")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "n"))
+    kept = rows.groupBy("component").agg(first.alias("one")).select(F.col("one.row_key").alias("key"), "one.n").distinct()
+    kept = materialised(kept, "kept-rows")
+    keyed = docs.select(F.struct("*").alias("row"), jaccard.row_key().alias("key"))
+    out, repeated = keyed.join(kept.where("n = 1"), "key", "left_semi"), kept.where("n > 1")
     if not repeated.isEmpty():
-        out = out.unionAll(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
-    return out.select(docs.columns).unionAll(docs.where("doc_id IS NULL"))
+        out = out.unionAll(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return out.select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of more than 50 words that repeat anywhere out of the texts; every document stays."""
-    kept = repeats.without_repeats(docs, words=REPEATED_WORDS)
+    cut = repeats.without_repeats(docs.select(F.struct("*").alias("row"), "text"), words=REPEATED_WORDS)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
-    return kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return cut.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
