@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from derrick.sources.lake import new_run_dir, publish_mart
+from derrick.sources.lake import new_run_dir
+from derrick.sources.releases import publish_mart
 from derrick.sources.tables import read_table
 
 #: The columns that name one observation in each fact table.

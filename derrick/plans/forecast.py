@@ -23,7 +23,8 @@ from derrick.operators.ml import (
 )
 from derrick.operators.stats import regression_metrics
 from derrick.plans.telemetry import daily_aggregates
-from derrick.sources.lake import new_run_dir, publish_mart, replace_mart, shared_work_dir
+from derrick.sources.lake import new_run_dir, shared_work_dir
+from derrick.sources.releases import publish_mart, replace_mart
 from derrick.sources.tables import read_table
 
 FEATURES = ("avg_pressure", "avg_temperature", "avg_power", "total_runtime", "total_downtime")

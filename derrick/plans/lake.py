@@ -1,16 +1,15 @@
-"""The lake and the nightly refresh: raw snapshots, incremental landing, mart upserts.
+"""The lake: raw snapshots, incremental landing, mart upserts.
 
 Layout under a lake root:
 
 * ``raw/<table>/date=YYYY-MM-DD/`` raw copies, one folder per calendar day of
   the table's time column (``wells`` unpartitioned, NULL times in the
   default-partition folder);
-* ``processed/telemetry_daily`` and ``marts/mart_production`` the two lake
-  datasets;
 * ``_progress/<job>/<table>/`` small progress records of incremental jobs.
 
-Database-style marts are published as immutable versions (see
-:func:`derrick.sources.lake.publish_mart`), so a reader never sees half a run.
+Marts are published as releases (see :mod:`derrick.sources.releases`), so a
+reader never sees half a run. :mod:`derrick.plans.runs` holds the jobs that
+rebuild many datasets at once.
 """
 
 from __future__ import annotations
@@ -18,17 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from derrick.plans.production import (
-    daily_production,
-    production_with_daily,
-    well_kpi_all,
-)
-from derrick.plans.quality import GATE_TABLES
-from derrick.plans.telemetry import clean_for_lake, daily_aggregates
-from derrick.operators.quality import enforce_null_gate, null_gate_report
-from derrick.sources.lake import new_run_dir, publish_mart, read_mart, write_by_date, write_snapshot
+from derrick.plans.production import daily_production
+from derrick.sources.lake import new_run_dir, write_by_date, write_snapshot
+from derrick.sources.releases import publish_mart, read_mart
 from derrick.sources.schemas import PRIMARY_KEYS, SOURCE_TABLES, TIME_COLUMNS
-from derrick.sources.tables import path_exists, read_table, read_tables
+from derrick.sources.tables import path_exists, read_table
 
 _COUNT_SCHEMA = "table_name string, date date, rows bigint"
 
@@ -76,53 +69,6 @@ def raw_snapshot(spark: SparkSession, root: str, lake_root: str | None = None) -
     return ingest_tables(spark, root, lake_root)
 
 
-def build_lake_datasets(spark: SparkSession, source, lake_root: str) -> dict[str, str]:
-    """Write processed/telemetry_daily and marts/mart_production; returns their paths."""
-    base = lake_root.rstrip("/")
-    cleaned, _ = clean_for_lake(read_table(spark, source, "telemetry"))
-    daily = daily_aggregates(cleaned, with_ratio=True)
-    daily_path = f"{base}/processed/telemetry_daily"
-    write_snapshot(daily, daily_path)
-    # The production mart reads the daily dataset just written, not its plan again.
-    written = spark.read.parquet(daily_path)
-    mart_path = f"{base}/marts/mart_production"
-    write_snapshot(production_with_daily(read_table(spark, source, "production"), written), mart_path)
-    return {"telemetry_daily": daily_path, "mart_production": mart_path}
-
-
-def nightly_refresh(
-    spark: SparkSession, root: str, lake_root: str | None = None, marts_root: str | None = None
-) -> DataFrame:
-    """The nightly job: gate, raw snapshot, lake datasets, daily production and well KPI marts.
-
-    The NULL gate runs first; when it fails, :class:`QualityGateError` is
-    raised before anything is written. Every later step replaces whole
-    datasets or publishes a new mart version, so a rerun after a stop leaves
-    the same state. Returns one row per dataset written with its row count.
-    """
-    lake_root = lake_root or new_run_dir(spark, "lake")
-    marts_root = marts_root or f"{lake_root.rstrip('/')}/db"
-    tables = read_tables(spark, root)
-    enforce_null_gate(null_gate_report({t: tables[t] for t in GATE_TABLES}))
-    for t in SOURCE_TABLES:
-        land_table(tables[t], t, lake_root)
-    paths = build_lake_datasets(spark, root, lake_root)
-    publish_mart(daily_production(tables["production"]), marts_root, "mart_daily_production")
-    publish_mart(well_kpi_all(tables["wells"], tables["production"], tables["telemetry"]), marts_root, "mart_well_kpi_all")
-    raw = landed_counts(spark, lake_root).groupBy("table_name").agg(F.sum("rows").alias("rows"))
-    raw = raw.select(F.concat(F.lit("raw_"), F.col("table_name")).alias("dataset"), F.col("rows").cast("long"))
-    others = [
-        spark.read.parquet(paths["telemetry_daily"]).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("telemetry_daily").alias("dataset"), "rows"),
-        spark.read.parquet(paths["mart_production"]).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("mart_production").alias("dataset"), "rows"),
-    ]
-    for name in ("mart_daily_production", "mart_well_kpi_all"):
-        others.append(read_mart(spark, marts_root, name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows"))
-    out = raw
-    for o in others:
-        out = out.unionByName(o)
-    return out
-
-
 # ----------------------------------------------------------------------------
 # Incremental landing
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from derrick.functions import exact_mean, exact_sum, round_half_even, sum_or_zero
+from derrick.operators.cleaning import TrimStep
 from derrick.operators.stats import binned_grid, correlation_matrix
 from derrick.plans.telemetry import (
     clean_for_analysis,
@@ -18,7 +19,8 @@ from derrick.plans.telemetry import (
     daily_aggregates,
     downtime_pct,
 )
-from derrick.sources.lake import new_run_dir, replace_mart, write_snapshot
+from derrick.sources.lake import new_run_dir, write_snapshot
+from derrick.sources.releases import replace_mart
 from derrick.sources.tables import read_table
 
 
@@ -286,16 +288,17 @@ def pressure_oil_grid(spark: SparkSession, root: str, bins: int = 20) -> DataFra
 def trim_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows removed by each step of the analysts' telemetry cleaning, with the bounds used."""
     telemetry = read_table(spark, root, "telemetry")
-    counts = telemetry.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("pressure").isNotNull() & F.col("temperature").isNotNull() & F.col("power").isNotNull()).alias(
-            "kept"
-        ),
-    ).first()
     _, steps = clean_for_analysis(telemetry, count_rows=True)
-    rows = [(0, "drop_missing", int(counts["n"]), int(counts["kept"]), None, None)]
+    return trim_report_of(telemetry, steps)
+
+
+def trim_report_of(telemetry: DataFrame, steps: list[TrimStep]) -> DataFrame:
+    """The report on a cleaning of ``telemetry`` whose ``steps`` counted their rows."""
+    rows = [(0, "drop_missing", telemetry.count(), steps[0].rows_in, None, None)]
     rows += [(i, s.column, s.rows_in, s.rows_out, s.lower, s.upper) for i, s in enumerate(steps, start=1)]
-    df = spark.createDataFrame(rows, "step int, name string, rows_in bigint, rows_out bigint, lower double, upper double")
+    df = telemetry.sparkSession.createDataFrame(
+        rows, "step int, name string, rows_in bigint, rows_out bigint, lower double, upper double"
+    )
     return df.select(
         "step", "name", "rows_in", (F.col("rows_in") - F.col("rows_out")).alias("rows_removed"), "rows_out", "lower", "upper"
     )

@@ -25,7 +25,8 @@ from derrick.operators.ml import (
 from derrick.operators.ordering import ordered_position
 from derrick.operators.stats import box_stats, classification_report, group_zscore, zscore_flag
 from derrick.operators.temporal import label_within_horizon
-from derrick.sources.lake import replace_mart, shared_work_dir
+from derrick.sources.lake import shared_work_dir
+from derrick.sources.releases import replace_mart
 from derrick.sources.tables import read_table
 
 SENSORS = ("vibration", "temperature", "current_a", "rpm")

@@ -11,7 +11,8 @@ from derrick.functions import exact_mean, exact_sum, sum_or_zero
 from derrick.operators.ordering import running_totals
 from derrick.operators.stats import regression_metrics
 from derrick.plans.performance import latest_by_id
-from derrick.sources.lake import new_run_dir, publish_mart, replace_mart
+from derrick.sources.lake import new_run_dir
+from derrick.sources.releases import publish_mart, replace_mart
 from derrick.sources.tables import read_table
 
 

@@ -1,10 +1,9 @@
-"""Writing the lake and publishing marts.
+"""Writing the lake.
 
 Lake datasets are Parquet folders. Fact tables are laid out one folder per
 calendar day (``date=YYYY-MM-DD``), and a rewrite replaces only the days it
-carries. Marts are published as immutable versions: each run writes a new
-version folder, and readers take the newest version whose write completed, so
-nobody ever sees half of one run and half of another.
+carries. Datasets that readers find by name are published by
+:mod:`derrick.sources.releases`.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION_PREFIX = "version="
+VERSION_PREFIX = "version="
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -76,7 +75,8 @@ def write_by_date(
     )
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it wants it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -84,14 +84,14 @@ def _fs(spark: SparkSession, path: str):
 
 def completed_versions(spark: SparkSession, path: str) -> list[str]:
     """Completed version folders under ``path``, oldest first."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     jvm = spark.sparkContext._jvm
     done = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_VERSION_PREFIX):
+        if status.isDirectory() and name.startswith(VERSION_PREFIX):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 done.append(name)
     return sorted(done)
@@ -99,41 +99,10 @@ def completed_versions(spark: SparkSession, path: str) -> list[str]:
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders in ``path``."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
 def new_version() -> str:
     """The folder name of a version that is newer than all before it."""
-    return f"{_VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def publish_mart(df: DataFrame, root: str, name: str) -> str:
-    """Publish ``df`` as the new version of mart ``name`` under ``root``.
-
-    Returns the folder written. The version becomes visible to
-    :func:`read_mart` only once Spark has committed it completely.
-    """
-    path = f"{root.rstrip('/')}/{name}/{new_version()}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def replace_mart(df: DataFrame, name: str, marts_root: str | None = None) -> DataFrame:
-    """Publish ``df`` as mart ``name`` and return the published rows.
-
-    Without ``marts_root`` the mart goes to a fresh folder under the shared work folder.
-    """
-    spark = df.sparkSession
-    marts_root = marts_root or new_run_dir(spark, "marts")
-    publish_mart(df, marts_root, name)
-    return read_mart(spark, marts_root, name)
-
-
-def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest completely written version of mart ``name``."""
-    base = f"{root.rstrip('/')}/{name}"
-    versions = completed_versions(spark, base)
-    if not versions:
-        raise FileNotFoundError(f"mart {name!r} has no published version under {root}")
-    return spark.read.parquet(f"{base}/{versions[-1]}")
+    return f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

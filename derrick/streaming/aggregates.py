@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from derrick.sources.lake import new_run_dir, read_mart
+from derrick.sources.lake import new_run_dir
+from derrick.sources.releases import read_mart
 from derrick.sources.schemas import SCHEMAS
 from derrick.sources.tables import _table_path
 from derrick.streaming.sinks import read_days, upsert_by_day, upsert_small_mart

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from derrick.sources.lake import completed_versions, list_folders, new_version, publish_mart, read_mart
+from derrick.sources.lake import completed_versions, list_folders, new_version
+from derrick.sources.releases import publish_mart, read_mart
 
 
 def _same_key(a: DataFrame, b: DataFrame, keys: Sequence[str]):

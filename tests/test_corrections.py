@@ -13,7 +13,8 @@ from derrick.operators.stats import group_zscore
 from derrick.operators.temporal import hourly_coverage, label_within_horizon, time_grid
 from derrick.plans import logistics, production, quality
 from derrick.plans.lake import land_table
-from derrick.sources.lake import new_run_dir, read_mart
+from derrick.sources.lake import new_run_dir
+from derrick.sources.releases import read_mart
 from derrick.sources.schemas import SCHEMAS
 from derrick.sources.tables import read_table
 from derrick.streaming.labels import read_labels, run_label_stream
