@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from derrick.operators.ordering import exact_quantiles
+from derrick.operators.selection import percentiles
 from derrick.sources.lake import shared_work_dir
 
 _NODE_SCHEMA = T.StructType(
@@ -159,20 +159,10 @@ def isolation_forest(
     sample = sample.repartition(max(1, min(trees, cores)), "tree")
     nodes = sample.groupBy("tree").applyInPandas(_grower(cols, depth, seed), _NODE_SCHEMA).toPandas()
     score_fn = F.pandas_udf(_scorer(nodes, trees, psi), T.DoubleType())
-    scored = df.withColumn(
-        "iso_score",
-        F.when(
-            F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols)),
-            score_fn(*[F.col(c).cast("double") for c in cols]),
-        ),
-    )
-    # The score is used twice (for its percentile and for the flag); writing it
-    # once to the shared checkpoint folder keeps the UDF to one pass and cuts
-    # the lineage.
-    shared_work_dir(df.sparkSession)
-    scored = scored.checkpoint(eager=True)
-    cut_row = exact_quantiles(scored, ["iso_score"], [1.0 - contamination], names=["cut"]).first()
-    threshold = cut_row["cut"]
-    return scored.withColumn(
-        "iso_anomaly", F.coalesce((F.col("iso_score") > F.lit(threshold)).cast("int"), F.lit(0))
-    )
+    # The score is used twice, for its percentile and for the flag. Only it and the key are written to the shared
+    # checkpoint folder, which keeps the UDF to one pass and cuts the lineage.
+    shared_work_dir(spark)
+    scores = complete.select(key, score_fn(*[F.col(c).cast("double") for c in cols]).alias("iso_score")).checkpoint(eager=True)
+    _, _, (cut,) = percentiles(scores, "iso_score", [1.0 - contamination])
+    scored = df.drop("iso_score").join(scores, key, "left").select(*[c for c in df.columns if c != "iso_score"], "iso_score")
+    return scored.withColumn("iso_anomaly", F.coalesce((F.col("iso_score") > F.lit(cut.value)).cast("int"), F.lit(0)))

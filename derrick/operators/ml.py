@@ -19,21 +19,18 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from derrick.operators.ordering import hash_rank, largest_remainder_quotas, quota_ceil
+from derrick.operators.ordering import largest_remainder_quotas, seeded_hash
+from derrick.operators.selection import flag_smallest
 from derrick.sources.lake import shared_work_dir
 
 
 def random_split(df: DataFrame, key: str, test_share: float = 0.2, seed: int = 42, flag: str = "is_test") -> DataFrame:
     """Add ``flag``: exactly ceil(test_share x n) rows are test, chosen by a seeded hash of ``key``.
 
-    Rows are ranked by the hash (ties by key) without a global sort, and the
-    first ceil(share x n) are test. The choice depends on the seed and the key
-    values alone, so input order, partitioning and cluster size do not change it.
+    The hash value that so many rows don't exceed is found by counting, and each row is compared with it; no row is moved.
+    The choice depends on the seed and the key values alone, so input order, partitioning and cluster size do not change it.
     """
-    ranked = hash_rank(df, key, seed)
-    return ranked.withColumn(flag, F.col("hash_rank") <= quota_ceil(F.col("group_rows"), test_share)).drop(
-        "hash_rank", "group_rows"
-    )
+    return flag_smallest(df, seeded_hash(seed, key), lambda counts: largest_remainder_quotas(counts, test_share), flag)
 
 
 def stratified_split(
@@ -43,15 +40,11 @@ def stratified_split(
 
     ceil(share x n) rows are test in total; each class gets floor(share x n_c)
     plus one of the remaining places by largest remainder, so its count is
-    within 1 of share x n_c. Only the per-class counts reach the driver.
+    within 1 of share x n_c. Rows are compared with one hash value per class.
     """
-    counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = largest_remainder_quotas(counts, test_share)
-    quota = F.lit(0)
-    for c, q in quotas.items():
-        quota = F.when(F.col(label).eqNullSafe(F.lit(c)), F.lit(q)).otherwise(quota)
-    ranked = hash_rank(df, key, seed, by=[label])
-    return ranked.withColumn(flag, F.col("hash_rank") <= quota).drop("hash_rank", "group_rows")
+    return flag_smallest(
+        df, seeded_hash(seed, key), lambda counts: largest_remainder_quotas(counts, test_share), flag, by=F.col(label)
+    )
 
 
 def indicator_rows(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
