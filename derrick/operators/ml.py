@@ -7,7 +7,7 @@ centered cross-products; forests are MLlib's, grown on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from derrick.operators.ordering import largest_remainder_quotas, seeded_hash
-from derrick.operators.selection import flag_smallest
+from derrick.operators.selection import smallest_of
 from derrick.sources.lake import shared_work_dir
 
 
@@ -30,20 +30,27 @@ def random_split(df: DataFrame, key: str, test_share: float = 0.2, seed: int = 4
     The hash value that so many rows don't exceed is found by counting, and each row is compared with it; no row is moved.
     The choice depends on the seed and the key values alone, so input order, partitioning and cluster size do not change it.
     """
-    return flag_smallest(df, seeded_hash(seed, key), lambda counts: largest_remainder_quotas(counts, test_share), flag)
+    return smallest_of(df, seeded_hash(seed, key), lambda counts: largest_remainder_quotas(counts, test_share))(df, flag)
 
 
 def stratified_split(
     df: DataFrame, key: str, label: str, test_share: float = 0.25, seed: int = 42, flag: str = "is_test"
 ) -> DataFrame:
-    """A seeded split that keeps each class's share of test rows.
+    """A seeded split that keeps each class's share of test rows, see :func:`stratified_marker`."""
+    return stratified_marker(df, key, label, test_share, seed)(df, flag)
+
+
+def stratified_marker(
+    df: DataFrame, key: str, label: str, test_share: float = 0.25, seed: int = 42
+) -> Callable[[DataFrame, str], DataFrame]:
+    """Choose the test rows of ``df``; the result adds a flag for them to ``df`` or a wider table with the same rows.
 
     ceil(share x n) rows are test in total; each class gets floor(share x n_c)
     plus one of the remaining places by largest remainder, so its count is
     within 1 of share x n_c. Rows are compared with one hash value per class.
     """
-    return flag_smallest(
-        df, seeded_hash(seed, key), lambda counts: largest_remainder_quotas(counts, test_share), flag, by=F.col(label)
+    return smallest_of(
+        df, seeded_hash(seed, key), lambda counts: largest_remainder_quotas(counts, test_share), by=F.col(label)
     )
 
 
@@ -170,10 +177,10 @@ def least_squares(df: DataFrame, features: Sequence[str], label: str) -> LinearF
     return LinearFit(list(features), intercept, [float(b) for b in beta], n)
 
 
-def assemble(df: DataFrame, features: Sequence[str], output: str = "features") -> DataFrame:
-    """Add a dense feature vector of ``features`` (doubles)."""
+def assemble(df: DataFrame, features: Sequence[str], output: str = "features", missing: str = "error") -> DataFrame:
+    """Add a dense feature vector of ``features`` (doubles); with ``missing`` "keep", NULLs become NaN."""
     d = df.withColumns({f"_f_{c}": F.col(c).cast("double") for c in features})
-    return VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol=output).transform(d).drop(
+    return VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol=output, handleInvalid=missing).transform(d).drop(
         *[f"_f_{c}" for c in features]
     )
 

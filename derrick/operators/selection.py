@@ -138,13 +138,14 @@ def percentiles(df: DataFrame, col: str, probs: Iterable[float]) -> tuple[int, i
     return found.rows, found.values, out
 
 
-def flag_smallest(
-    df: DataFrame, value: Column, quotas: Callable[[Counts], Counts], flag: str, by: Column | None = None
-) -> DataFrame:
-    """Add ``flag``: whether a row is among the smallest of its group's values, as many as its quota.
-
-    ``quotas`` gets the number of values of every group. Rows are compared with the value at the quota, so none is moved.
-    Only if rows that share this value are on both sides of the quota, those rows are numbered.
+def smallest_of(
+    df: DataFrame, value: Column, quotas: Callable[[Counts], Counts], by: Column | None = None
+) -> Callable[[DataFrame, str], DataFrame]:
+    """Find the smallest values of each group, as many as its quota, among the rows of ``df``.
+
+    ``quotas`` gets the number of values of every group. The result is a function (rows, flag) that adds the column ``flag``
+    to ``df``, or to a table with the same values and more columns. Rows are compared with the value at the quota, so none is
+    moved. Only if rows that share this value are on both sides of the quota, those rows are numbered.
     """
     wanted: dict[Hashable, int] = {}
 
@@ -162,9 +163,13 @@ def flag_smallest(
         if edge.before + edge.same > quota:
             tied = True
             left = F.when(here & (value == F.lit(edge.value)), F.lit(quota - edge.before)).otherwise(left)
-    flagged = df.withColumn(flag, F.coalesce(inside, F.lit(False)))
-    if not tied:
-        return flagged
-    order = Window.partitionBy(group).orderBy(F.xxhash64(*df.columns))
-    numbered = df.where(left.isNotNull()).withColumn(flag, F.row_number().over(order) <= left)
-    return flagged.where(left.isNull()).unionByName(numbered)
+
+    def flagged(rows: DataFrame, flag: str) -> DataFrame:
+        out = rows.withColumn(flag, F.coalesce(inside, F.lit(False)))
+        if not tied:
+            return out
+        order = Window.partitionBy(group).orderBy(F.xxhash64(*rows.columns))
+        numbered = rows.where(left.isNotNull()).withColumn(flag, F.row_number().over(order) <= left)
+        return out.where(left.isNull()).unionByName(numbered)
+
+    return flagged

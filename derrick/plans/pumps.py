@@ -20,6 +20,7 @@ from derrick.operators.ml import (
     fit_forest_classifier,
     positive_probability,
     spread_rows,
+    stratified_marker,
     stratified_split as stratified_split_of,
 )
 from derrick.operators.ordering import ordered_position
@@ -202,28 +203,29 @@ def with_failure_probability(
     Otherwise the isolation flag stands in and no row is test. Incomplete
     readings get NULL.
     """
-    complete = labelled.filter(_complete())
-    counts = complete.agg(F.count_if(F.col("pre_failure") == 1).alias("pos")).first()
-    if counts["pos"] < min_positives:
+    # The forest needs many passes over few columns, and the labels behind them are costly.
+    shared_work_dir(labelled.sparkSession)
+    known = labelled.filter(_complete()).select("id", *SENSORS, "pre_failure").checkpoint(eager=True)
+    if known.filter(F.col("pre_failure") == 1).count() < min_positives:
         return labelled.withColumns(
             {
                 "failure_proba": F.when(_complete(), F.col("iso_anomaly").cast("double")),
                 "is_test": F.lit(False),
             }
         )
-    split = stratified_split_of(complete, "id", "pre_failure", 0.25, seed)
-    split = assemble(split, SENSORS, "features")
-    train = balanced_weights(split.filter(~F.col("is_test")), "pre_failure", "weight")
+    marked = stratified_marker(known, "id", "pre_failure", 0.25, seed)
+    train = assemble(marked(known, "is_test").filter(~F.col("is_test")), SENSORS, "features")
+    train = balanced_weights(train, "pre_failure", "weight")
     train = spread_rows(train.select("features", "pre_failure", "weight")).persist()
     model = fit_forest_classifier(train, "pre_failure", weight_col="weight", trees=trees, max_depth=max_depth, seed=seed)
     train.unpersist()
-    scored = positive_probability(model.transform(split), "failure_proba")
-    keep = [c for c in labelled.columns]
-    scored = scored.select(*keep, "failure_proba", "is_test")
-    incomplete = labelled.filter(~_complete()).withColumns(
-        {"failure_proba": F.lit(None).cast("double"), "is_test": F.lit(False)}
+    scored = assemble(marked(labelled, "is_test"), SENSORS, "features", missing="keep")
+    scored = positive_probability(model.transform(scored), "failure_proba")
+    return scored.select(
+        *labelled.columns,
+        F.when(_complete(), F.col("failure_proba")).alias("failure_proba"),
+        (_complete() & F.col("is_test")).alias("is_test"),
     )
-    return scored.unionByName(incomplete)
 
 
 def score_readings(readings: DataFrame, failures: DataFrame, seed: int = 42) -> DataFrame:
