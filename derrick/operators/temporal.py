@@ -90,7 +90,7 @@ def readings_before_events(
 def time_grid(entities: DataFrame, start, end, step_hours: int = 24, time_name: str = "ts") -> DataFrame:
     """Every entity row crossed with the inclusive series start, start + step, ..., end.
 
-    The series length is fixed by the arguments, not by the data.
+    ``start`` and ``end`` are values or columns of ``entities``, dates included.
     """
     series = F.sequence(F.lit(start), F.lit(end), _hours(step_hours))
     return entities.select("*", F.explode(series).alias(time_name))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from derrick.functions import exact_mean, exact_sum, sum_or_zero
 from derrick.operators.ordering import running_totals
 from derrick.operators.stats import regression_metrics
+from derrick.operators.temporal import time_grid
 from derrick.plans.performance import latest_by_id
 from derrick.sources.lake import new_run_dir
 from derrick.sources.releases import publish_mart, replace_mart
@@ -28,7 +29,7 @@ def daily_report_of(wells: DataFrame, production: DataFrame, telemetry: DataFram
     """
     calendar = production.agg(F.min("prod_date").alias("first"), F.max("prod_date").alias("last"))
     days = wells.select("well_id", "start_date").crossJoin(calendar)
-    days = days.select("well_id", "start_date", F.explode(F.sequence("first", "last")).alias("date"))
+    days = time_grid(days, F.col("first"), F.col("last"), time_name="date").drop("first", "last")
     reports = latest_by_id(production, ["well_id", "prod_date"], ["oil_volume"]).withColumn("reported", F.lit(True))
     planned = latest_by_id(targets, ["well_id", "target_date"], ["target_volume"])
     measured = telemetry.groupBy("well_id", F.to_date("ts").alias("date")).agg(
