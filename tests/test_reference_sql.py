@@ -2,7 +2,21 @@
 
 import pytest
 
-from derrick.plans import alarms, curation, dispatch, forecast, logistics, performance, production, pumps, quality, wells
+from derrick.plans import (
+    alarms,
+    arrivals,
+    audit,
+    curation,
+    dispatch,
+    fields,
+    forecast,
+    logistics,
+    performance,
+    production,
+    pumps,
+    quality,
+    wells,
+)
 from derrick.streaming import aggregates
 from oracle import assert_same
 
@@ -55,6 +69,10 @@ CASES = [
     (wells.daily_well_report, wells.DAILY_WELL_REPORT_SQL),
     (wells.downtime_oil_loss, wells.DOWNTIME_OIL_LOSS_SQL),
     (curation.curate_facts, curation.CURATE_FACTS_SQL),
+    (fields.monthly_field_report, fields.MONTHLY_FIELD_REPORT_SQL),
+    (arrivals.arrival_lateness, arrivals.ARRIVAL_LATENESS_SQL),
+    (audit.route_cost_outliers, audit.ROUTE_COST_OUTLIERS_SQL),
+    (audit.trips_billed_twice, audit.TRIPS_BILLED_TWICE_SQL),
 ]
 
 
