@@ -1,9 +1,9 @@
 """Order statistics without a global sort.
 
-Exact percentiles, seeded random splits, rank-based AUC and row positions all
-need, for each row, how much of its group lies before it in some order. A
-window ordered over a whole group would pull the group into one task, so these
-operators cut each group into ``buckets`` value ranges first: the split points
+Percentiles of groups are found by counting values by their leading bits.
+Rank-based AUC, running shares and row positions need, for each row, how much
+of its group lies before it in some order. A window ordered over a whole group
+would pull the group into one task, so these operators cut each group into ``buckets`` value ranges first: the split points
 come from an approximate quantile sketch (small, mergeable partial states),
 each bucket is ordered on its own, and the bucket offsets (a table of groups x
 buckets rows) are added back. The sketch only balances the work; the results
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 _GROUP = "_grp"
 _BUCKET = "_bucket"
 _SPLITS = "_splits"
+#: Into so many cells the values between two powers of two are counted to find a percentile.
+CELLS = 1 << 10
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -48,7 +50,6 @@ def running_totals(
     buckets: int | None = None,
     accuracy: int = 10_000,
     evenly: bool = False,
-    only: Column | None = None,
 ) -> DataFrame:
     """Add ``<c>_before`` and ``<c>_total`` for each column ``c`` of ``sum_cols``.
 
@@ -58,9 +59,6 @@ def running_totals(
     Groups of any size take the same way: they are cut into ``buckets`` value
     ranges (:func:`default_buckets` unless given). ``evenly`` says that
     ``order_col`` is a 64-bit hash, whose ranges are known without a sketch.
-    ``only`` is a condition on a value range: ``<c>`` is then its own sum,
-    ``<c>_before`` that of the ranges before it, ``<c>_total`` the group's. Rows
-    of other ranges are left out before anything is ordered.
     """
     by = list(by)
     keys = by or [_GROUP]
@@ -92,8 +90,6 @@ def running_totals(
         *[F.coalesce(F.sum(c).over(w_prev), F.lit(0)).alias(f"{c}_before") for c in sum_cols],
         *[F.sum(c).over(w_all).alias(f"{c}_total") for c in sum_cols],
     )
-    if only is not None:
-        offsets = offsets.filter(only)
     offsets = offsets.drop(*sum_cols).withColumnsRenamed({f"{c}_before": f"_off_{c}" for c in sum_cols})
     d = join_on_keys(d, offsets, [*keys, _BUCKET])
     w_in = (
@@ -132,7 +128,6 @@ def exact_quantiles(
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
     column_name: str = "column_name",
-    buckets: int | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated percentiles of several columns, per group.
 
@@ -147,33 +142,55 @@ def exact_quantiles(
     """
     names = list(names) if names is not None else [_prob_name(p) for p in probs]
     counts = value_counts(df, value_cols, by, column_name)
-    return counted_quantiles(counts, probs, [*by, column_name], names, buckets)
+    return counted_quantiles(counts, probs, [*by, column_name], names)
+
+
+def leading_bits(value: Column) -> Column:
+    """The sign, exponent and first bits of a double as one number; larger values never have a smaller one."""
+    size = F.abs(value)
+    exponent = F.floor(F.log2(size))
+    bits = (exponent + 1100) * F.lit(8 * CELLS) + F.floor(size / F.pow(F.lit(2.0), exponent) * F.lit(CELLS))
+    bits = F.when(size == 0, 0).when(size < F.lit(float("inf")), bits).otherwise(1 << 62)
+    return F.when(value < 0, -bits).otherwise(bits)
 
 
 def counted_quantiles(
-    counts: DataFrame, probs: Sequence[float], keys: Sequence[str], names: Sequence[str], buckets: int | None = None
+    counts: DataFrame, probs: Sequence[float], keys: Sequence[str], names: Sequence[str]
 ) -> DataFrame:
-    """The percentiles of :func:`exact_quantiles` from the result of :func:`value_counts`, whose group columns are ``keys``."""
+    """The percentiles of :func:`exact_quantiles` from the result of :func:`value_counts`, whose group columns are ``keys``.
+
+    Values are counted by their leading bits. Only those that share these bits with a wanted one, few of a group's, are put
+    in order.
+    """
+    keys = list(keys)
     groups = counts.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("_n"))), F.lit(0)).alias("n_values")
     )
-    # Only the value ranges that hold a wanted position are ordered.
+    placed = counts.filter(F.col("value").isNotNull()).withColumn(_BUCKET, leading_bits(F.col("value")))
+    whole = Window.partitionBy(*keys)
+    smaller = whole.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    cells = placed.groupBy(*keys, _BUCKET).agg(F.sum("_n").alias("_in")).select(
+        *keys,
+        _BUCKET,
+        "_in",
+        F.coalesce(F.sum("_in").over(smaller), F.lit(0)).alias("_start"),
+        F.sum("_in").over(whole).alias("_total"),
+    )
     wanted = F.lit(False)
     for p in probs:
-        pos = (F.col("_n_total") - 1).cast("double") * F.lit(float(p))
-        wanted |= (F.ceil(pos) >= F.col("_n_before")) & (F.floor(pos) < F.col("_n_before") + F.col("_n"))
-    ranked = running_totals(
-        counts.filter(F.col("value").isNotNull()), "value", ["_n"], by=keys, buckets=buckets, only=wanted
-    )
-    first = F.col("_n_before")
-    last = F.col("_n_before") + F.col("_n") - 1
+        pos = (F.col("_total") - 1).cast("double") * F.lit(float(p))
+        wanted |= (F.ceil(pos) >= F.col("_start")) & (F.floor(pos) < F.col("_start") + F.col("_in"))
+    near = join_on_keys(placed, cells.filter(wanted).drop("_in"), [*keys, _BUCKET])
+    inside = Window.partitionBy(*keys, _BUCKET).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = near.withColumn("_first", F.col("_start") + F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    first = F.col("_first")
+    last = first + F.col("_n") - 1
     picks = []
     for i, p in enumerate(probs):
-        pos = (F.col("_n_total") - 1).cast("double") * F.lit(float(p))
-        k_lo, k_hi = F.floor(pos), F.ceil(pos)
-        picks.append(F.max(F.when((k_lo >= first) & (k_lo <= last), F.col("value"))).alias(f"_lo{i}"))
-        picks.append(F.max(F.when((k_hi >= first) & (k_hi <= last), F.col("value"))).alias(f"_hi{i}"))
-    q = ranked.groupBy(*keys).agg(F.max("_n_total").alias("_total"), *picks)
+        pos = (F.col("_total") - 1).cast("double") * F.lit(float(p))
+        for side, k in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            picks.append(F.max(F.when((k >= first) & (k <= last), F.col("value"))).alias(f"_{side}{i}"))
+    q = ranked.groupBy(*keys).agg(F.max("_total").alias("_total"), *picks)
     outs = []
     for i, (p, name) in enumerate(zip(probs, names)):
         pos = (F.col("_total") - 1).cast("double") * F.lit(float(p))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from derrick.operators import ordering
 from derrick.operators.ordering import (
     approx_quantiles,
     exact_quantiles,
@@ -26,11 +27,12 @@ ODD = [
 ]
 
 
-@pytest.mark.parametrize("buckets", [1, 3, None])
-def test_exact_quantiles_match_numpy(spark, buckets):
+@pytest.mark.parametrize("cells", [1, 3, 1024])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, cells):
+    monkeypatch.setattr(ordering, "CELLS", cells)
     df = _values(spark, ODD)
     probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
-    got = {(r["g"], r["column_name"]): r for r in exact_quantiles(df, ["x", "y"], probs, by=["g"], buckets=buckets).collect()}
+    got = {(r["g"], r["column_name"]): r for r in exact_quantiles(df, ["x", "y"], probs, by=["g"]).collect()}
     for g in (1, 2, 3, None):
         for c, idx in (("x", 1), ("y", 2)):
             vals = [r[idx] for r in ODD if r[0] == g and r[idx] is not None]
@@ -44,6 +46,36 @@ def test_exact_quantiles_match_numpy(spark, buckets):
                     assert row[name] is None
 
 
+@pytest.mark.parametrize("cells", [1, 1024])
+def test_quantiles_of_uneven_values(spark, monkeypatch, cells):
+    monkeypatch.setattr(ordering, "CELLS", cells)
+    rng = np.random.default_rng(5)
+    groups = {
+        "spread": 10.0 ** rng.uniform(-200, 200, 700),
+        "huge": np.array([-1.7e308, 1.6e308, 3.0, 4.0, 5.0, 5e-324, -5e-324, 0.0]),
+        "normal": rng.normal(size=2000),
+        "few": rng.integers(0, 4, 900).astype(float),
+        "one": np.array([2.5] * 30),
+    }
+    df = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g string, x double")
+    probs = [0.0, 0.1, 0.5, 0.9, 0.999, 1.0]
+    for row in exact_quantiles(df, ["x"], probs, by=["g"], names=list("abcdef")).collect():
+        values = np.sort(groups[row["g"]])
+        for p, name in zip(probs, "abcdef"):
+            at = (len(values) - 1) * p
+            low, high = values[int(np.floor(at))], values[int(np.ceil(at))]
+            assert row[name] == pytest.approx(low + (high - low) * (at - np.floor(at)), rel=1e-12)
+
+
+def test_leading_bits_keep_the_order(spark):
+    rng = np.random.default_rng(6)
+    near = [s * np.nextafter(2.0**e, t) for e in range(-1074, 1024, 7) for s in (-1, 1) for t in (0, np.inf)]
+    values = [*near, *(2.0 ** np.arange(-1074, 1024, 3)), *rng.normal(size=3000), 0.0, -0.0, np.inf, -np.inf]
+    df = spark.createDataFrame([(float(v),) for v in values], "x double").select("x", ordering.leading_bits(F.col("x")).alias("b"))
+    bits = [r["b"] for r in sorted(df.collect())]
+    assert bits == sorted(bits)
+
+
 def test_bucketed_running_totals_equal_unbucketed(spark):
     df = spark.range(0, 5000).select(F.pmod(F.col("id") * 7919, F.lit(977)).cast("double").alias("v"), F.lit(1).alias("one"))
     df = df.withColumn("k", F.col("v") % 3)
