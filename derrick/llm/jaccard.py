@@ -102,7 +102,8 @@ def shared_counts(documents: DataFrame, size: int, fragments: int) -> DataFrame:
             alone = new & np.concatenate([new[1:], [True]])
             here = np.bincount(owners[~alone], minlength=len(sets))
             grams, owners, alone = grams[new], owners[new], alone[new]
-            # The fragment is the high part of the hash, the other 48 bits name the n-gram inside it.
+            # The fragment is the high part of the hash, the low 32 bits name the n-gram inside it. Different n-grams that
+            # share both count as one, which can only add sets to those that are compared in full later.
             part = ((grams >> np.uint64(40)) * np.uint64(fragments)) >> np.uint64(24)
             cuts = np.searchsorted(part, np.arange(fragments + 1, dtype=np.uint64))
             rows = []
@@ -119,23 +120,22 @@ def shared_counts(documents: DataFrame, size: int, fragments: int) -> DataFrame:
                         np.where(who < 0, 0, probes[who]).tobytes(),
                         count.astype(np.int32).tobytes(),
                         (low & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes(),
-                        ((low >> np.uint64(32)) & np.uint64(0xFFFF)).astype(np.uint16).tobytes(),
                     )
                 )
-            rows.append((int(probes[0] % fragments), probes.tobytes(), here.astype(np.int32).tobytes(), None, None))
+            rows.append((int(probes[0] % fragments), probes.tobytes(), here.astype(np.int32).tobytes(), None))
             yield pa.RecordBatch.from_pydict(dict(zip(sent.names, zip(*rows, strict=True), strict=True)), schema=sent)
 
-    sent = pa.schema([("fragment", pa.int32()), *((c, pa.binary()) for c in ("probes", "counts", "low", "high"))])
+    sent = pa.schema([("fragment", pa.int32()), *((c, pa.binary()) for c in ("probes", "counts", "low"))])
 
     def count(key: tuple, rows: pa.Table) -> pa.Table:
         probes, grams, totals = [], [], []
-        for _, who, n, low, high in zip(*(c.to_pylist() for c in rows.columns), strict=True):
+        for _, who, n, low in zip(*(c.to_pylist() for c in rows.columns), strict=True):
             who, n = np.frombuffer(who, np.int64), np.frombuffer(n, np.int32)
             if low is None:
                 totals.append((who, n))
                 continue
             probes.append(np.repeat(who, n))
-            grams.append(np.frombuffer(low, np.uint32) | (np.frombuffer(high, np.uint16).astype(np.uint64) << np.uint64(32)))
+            grams.append(np.frombuffer(low, np.uint32))
         if probes:
             who, held = np.concatenate(probes), np.concatenate(grams)
             order = np.argsort(held, kind="stable")
@@ -152,7 +152,7 @@ def shared_counts(documents: DataFrame, size: int, fragments: int) -> DataFrame:
         return pa.table({"set_key": who[kept], "shared": n[kept]})
 
     packed = documents.select("text").mapInArrow(
-        send, "fragment int, probes binary, counts binary, low binary, high binary"
+        send, "fragment int, probes binary, counts binary, low binary"
     )
     counted = packed.groupBy("fragment").applyInArrow(count, "set_key long, shared long")
     return counted.groupBy("set_key").agg(F.sum("shared").alias("shared"))
