@@ -19,7 +19,7 @@ DATASETS = {
     "telemetry_daily", "mart_production", "mart_daily_production", "mart_well_kpi_all", "mart_well_kpi",
     "mart_production_telemetry", "mart_ml_forecast", "mart_ml_metrics", "mart_anomalies", "mart_pump_risk", "mart_failures",
     "mart_logistics", "mart_weather_delay", "mart_driver_kpi", "mart_route_kpi",
-}
+}
 
 
 def _numbers(spark, *values):
