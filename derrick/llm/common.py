@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from derrick.sources.lake import new_run_dir
@@ -92,6 +92,24 @@ def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: i
     return out
 
 
+def likely_members(df: DataFrame, members: DataFrame, key: str, bits: int = 27) -> DataFrame:
+    """The rows of ``df`` whose ``key`` (64-bit hashes) ``members`` has, and a few others.
+
+    The keys of ``members`` are marked in a bitmap of 2**``bits`` bits, which is broadcast: 16 MB however many there are.
+    So rows without a match need not be shuffled for the exact join that must follow. The more of the bitmap is marked, the
+    more other rows pass.
+    """
+
+    def place(shift: int, width: int) -> Column:
+        return F.shiftrightunsigned(key, shift).bitwiseAND((1 << width) - 1).cast("long")
+
+    page, bit = place(15, bits - 15), place(0, 15)
+    marked = members.select(page.alias("_page"), bit.alias("_bit")).groupBy("_page").agg(F.bitmap_construct_agg("_bit").alias("_marked"))
+    byte = F.conv(F.hex(F.substr("_marked", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = df.join(F.broadcast(marked), page == F.col("_page"))
+    return found.where(F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1).select(df.columns)
+
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from derrick.llm.common import connected_components, materialised, mixed, slice_hashes, text_pieces, word_bounds
+from derrick.llm.common import connected_components, likely_members, materialised, mixed, slice_hashes, text_pieces, word_bounds
 
 #: At least so many fragments, so that each is a small part of the n-grams on few partitions too.
 MIN_FRAGMENTS = 64
@@ -316,13 +316,16 @@ def grouped_documents(
     distinct = members.where("set_key IS NOT NULL").groupBy("set_key", "n_shingles").agg(F.min("row_key").alias("row_key"))
     partly = shared_counts(documents, size, fragments).where("shared > 0")
     left = distinct.join(partly, "set_key").where(F.col("shared") * 100 >= F.col("n_shingles") * percent)
+    left = materialised(left.select("row_key", "set_key"), "sets-left")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, grams in zip(batch["set_key"].to_pylist(), gram_sets(batch["text"], size), strict=True):
                 yield pa.RecordBatch.from_pydict({"node": [key], "grams": [grams.tobytes()]})
 
-    found = rows.select("row_key", "text").join(left.select("row_key", "set_key"), "row_key").select("set_key", "text")
+    # Most texts have no near copy. They stay where they are.
+    texts = likely_members(rows.select("row_key", "text"), left, "row_key")
+    found = texts.join(left, "row_key").select("set_key", "text")
     sets = materialised(found.mapInArrow(read, "node long, grams binary").dropDuplicates(["node"]), "near-sets")
 
     groups = connected_components(similar_sets(sets, percent)).withColumnRenamed("node", "set_key")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from derrick.llm import chat, jaccard, lattice, packing, quality, queries, repeats, tokens, warc
+from derrick.llm.common import likely_members
 from derrick.sources.lake import new_run_dir
 
 DOCUMENT = "doc_id long, text string, source string, component long, n long"
@@ -262,3 +263,13 @@ def test_lattice_finds_the_best_path_and_decodes(spark):
                 cuts = [(best[a], shown[a:end].replace(" ", "▁")) for a in range(max(0, end - 3), end)]
                 best.append(max(b + scores[p] for b, p in cuts if p in scores))
             assert sum(by_id[i] for i in got[d]["ids"]) == pytest.approx(best[-1])
+
+
+def test_members_pass_a_bitmap_of_any_fill(spark):
+    df = spark.range(3000).select(F.xxhash64("id").alias("k"), "id").unionAll(spark.sql("SELECT NULL, 1L"))
+    members = df.where("id % 7 = 0").select("k")
+    for bits in (15, 16, 27):
+        got = likely_members(df, members, "k", bits)
+        assert members.exceptAll(got.select("k")).count() == 0
+        assert got.count() < (450 if bits == 27 else 700)
+    assert likely_members(df, members.limit(0), "k").count() == 0
