@@ -92,10 +92,10 @@ def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: i
     return out
 
 
-def likely_members(df: DataFrame, members: DataFrame, key: str, bits: int = 27) -> DataFrame:
+def likely_members(df: DataFrame, members: DataFrame, key: str, bits: int = 26) -> DataFrame:
     """The rows of ``df`` whose ``key`` (64-bit hashes) ``members`` has, and a few others.
 
-    The keys of ``members`` are marked in a bitmap of 2**``bits`` bits, which is broadcast: 16 MB however many there are.
+    The keys of ``members`` are marked in a bitmap of 2**``bits`` bits, which is broadcast: 8 MB however many there are.
     So rows without a match need not be shuffled for the exact join that must follow. The more of the bitmap is marked, the
     more other rows pass.
     """

@@ -54,7 +54,10 @@ def gram_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
         grams = mixed(grams)
         for a, b in zip(at[:-1], at[1:], strict=True):
             if b - a >= size:
-                yield np.unique(grams[a : b - size + 1])
+                held = np.sort(grams[a : b - size + 1])
+                new = np.ones(len(held), bool)
+                np.not_equal(held[1:], held[:-1], out=new[1:])
+                yield held[new]
             elif b > a:
                 yield mixed((words[a:b] * factors[: b - a]).sum(keepdims=True) + np.uint64(b - a))
             else:
@@ -63,7 +66,7 @@ def gram_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 def _set_key(grams: np.ndarray) -> int:
     """A 64-bit name of a set of n-grams, never 0."""
-    return int(mixed(grams + np.uint64(len(grams))).sum().astype(np.int64)) or 1
+    return int(mixed(grams.sum(keepdims=True) + np.uint64(len(grams)))[0].astype(np.int64)) or 1
 
 
 def _sets(documents: DataFrame, size: int, keep: Sequence[str] = ()) -> DataFrame:

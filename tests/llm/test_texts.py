@@ -268,8 +268,8 @@ def test_lattice_finds_the_best_path_and_decodes(spark):
 def test_members_pass_a_bitmap_of_any_fill(spark):
     df = spark.range(3000).select(F.xxhash64("id").alias("k"), "id").unionAll(spark.sql("SELECT NULL, 1L"))
     members = df.where("id % 7 = 0").select("k")
-    for bits in (15, 16, 27):
+    for bits in (15, 16, 26):
         got = likely_members(df, members, "k", bits)
         assert members.exceptAll(got.select("k")).count() == 0
-        assert got.count() < (450 if bits == 27 else 700)
+        assert got.count() < (450 if bits == 26 else 700)
     assert likely_members(df, members.limit(0), "k").count() == 0
