@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from derrick.sources.lake import new_run_dir
+from derrick.sources.lake import file_system, new_run_dir
 from derrick.sources.releases import read_mart
 from derrick.sources.schemas import SCHEMAS
 from derrick.sources.tables import _table_path
@@ -18,7 +18,8 @@ def stream_table(spark: SparkSession, root: str, table: str, max_files: int | No
     if max_files:
         r = r.option("maxFilesPerTrigger", str(max_files))
     path = _table_path(spark, root, table)
-    if path.endswith(".parquet"):
+    fs, hpath = file_system(spark, path)
+    if path.endswith(".parquet") and not fs.getFileStatus(hpath).isDirectory():
         # A table stored as one file beside others: stream the folder, this file only.
         return r.option("pathGlobFilter", f"{table}.parquet").parquet(root.rstrip("/"))
     return r.parquet(path)
