@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from derrick.plans.production import mart_daily_production
+from derrick.plans.pumps import pre_failure_labels
 from derrick.sources.lake import new_run_dir
 from derrick.sources.tables import read_table
 from derrick.streaming.aggregates import daily_production_stream
+from derrick.streaming.labels import pre_failure_labels_stream
 
 
 @pytest.fixture(scope="module")
@@ -24,3 +26,7 @@ def _rows(df):
 
 def test_daily_production(spark, in_parts):
     assert _rows(daily_production_stream(spark, in_parts)) == _rows(mart_daily_production(spark, in_parts))
+
+
+def test_pre_failure_labels(spark, in_parts):
+    assert _rows(pre_failure_labels_stream(spark, in_parts)) == _rows(pre_failure_labels(spark, in_parts))
