@@ -8,7 +8,7 @@ from derrick.plans.production import mart_daily_production
 from derrick.plans.pumps import pre_failure_labels
 from derrick.sources.lake import new_run_dir
 from derrick.sources.tables import read_table
-from derrick.streaming.aggregates import daily_production_stream
+from derrick.streaming.aggregates import daily_production_stream, telemetry_daily_stream
 from derrick.streaming.labels import pre_failure_labels_stream
 
 
@@ -30,3 +30,7 @@ def test_daily_production(spark, in_parts):
 
 def test_pre_failure_labels(spark, in_parts):
     assert _rows(pre_failure_labels_stream(spark, in_parts)) == _rows(pre_failure_labels(spark, in_parts))
+
+
+def test_telemetry_daily(spark, odd, in_parts):
+    assert _rows(telemetry_daily_stream(spark, in_parts)) == _rows(telemetry_daily_stream(spark, odd))
