@@ -12,15 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from derrick.functions import equal_width_bin
-from derrick.operators.ml import (
-    LinearFit,
-    assemble,
-    fit_forest_regressor,
-    importance_rows,
-    least_squares,
-    random_split,
-    spread_rows,
-)
+from derrick.operators.forest import Forest, fit_forest
+from derrick.operators.ml import LinearFit, least_squares, random_split
 from derrick.operators.stats import regression_metrics
 from derrick.plans.telemetry import daily_aggregates
 from derrick.sources.lake import new_run_dir, shared_work_dir
@@ -78,7 +71,7 @@ class ForecastModels:
 
     split: DataFrame
     linear: LinearFit
-    forest: object
+    forest: Forest
     test: DataFrame
     train_mean: float | None
 
@@ -94,12 +87,9 @@ def fit_forecast(dataset: DataFrame, seed: int = 42, trees: int = 200, max_depth
     split = split_of(dataset, seed).checkpoint(eager=True)
     train = split.filter(~F.col("is_test"))
     linear = least_squares(train, FEATURES, LABEL)
-    train_vec = spread_rows(assemble(train, FEATURES).select("features", LABEL)).persist()
-    forest = fit_forest_regressor(train_vec, LABEL, trees=trees, max_depth=max_depth, seed=seed)
+    forest = fit_forest(train, LABEL, FEATURES, trees=trees, max_depth=max_depth, seed=seed)
     train_mean = train.agg(F.avg(LABEL)).first()[0]
-    train_vec.unpersist()
-    test = assemble(split.filter(F.col("is_test")), FEATURES)
-    test = forest.transform(test).withColumnRenamed("prediction", "predicted_rf").drop("features")
+    test = forest.transform(split.filter(F.col("is_test")), "predicted_rf")
     test = test.withColumn("predicted_lr", linear.predict())
     return ForecastModels(split, linear, forest, test, train_mean)
 
@@ -149,7 +139,7 @@ def forecast_model_metrics(spark: SparkSession, root: str) -> DataFrame:
 def importance_of(models: ForecastModels) -> DataFrame:
     """Impurity importance of the five features in the forest."""
     spark = models.split.sparkSession
-    return importance_rows(spark, FEATURES, models.forest.featureImportances)
+    return spark.createDataFrame(list(models.forest.importances.items()), "feature string, importance double")
 
 
 def target_feature_importance(spark: SparkSession, root: str) -> DataFrame:
