@@ -1,8 +1,8 @@
-"""Model helpers: seeded splits, indicator features, least squares and forests.
+"""Model helpers: seeded splits, indicator features and least squares.
 
 Splits are exact in size and depend only on the seed and the row keys, never
 on partitioning. Least squares is solved from one distributed pass of
-centered cross-products; forests are MLlib's, grown on the executors.
+centered cross-products.
 """
 
 from __future__ import annotations
@@ -11,17 +11,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline, Transformer
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from derrick.operators.ordering import largest_remainder_quotas, seeded_hash
 from derrick.operators.selection import smallest_of
-from derrick.sources.lake import shared_work_dir
 
 
 def random_split(df: DataFrame, key: str, test_share: float = 0.2, seed: int = 42, flag: str = "is_test") -> DataFrame:
@@ -77,58 +73,6 @@ def indicator_rows(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     return out
 
 
-class _Prefixer(Transformer):
-    """Adds the prefixed level columns the indexers of :func:`fit_indicators` read."""
-
-    def __init__(self, cols: Sequence[str]):
-        super().__init__()
-        self.cols = list(cols)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns({f"_{c}_lvl": F.concat(F.lit("="), F.col(c)) for c in self.cols})
-
-
-@dataclass
-class IndicatorEncoding:
-    """A fitted drop-first one-hot encoding: the pipeline and the feature names in vector order."""
-
-    model: object
-    names: list[str]
-    outputs: list[str]
-
-
-def fit_indicators(df: DataFrame, cols: Sequence[str]) -> IndicatorEncoding:
-    """Fit a drop-first one-hot encoding of ``cols``, one sparse vector column each.
-
-    A column with fewer than two levels has no indicator and is left out.
-
-    Levels are sorted by code point and the first dropped; NULL encodes as all
-    zeros. The indexer orders levels descending so the first level takes the
-    last index, and the slicer removes it together with the NULL slot.
-    """
-    stages, names, sliced = [], [], []
-    # Every level gets the same one-character prefix, so the empty string is a
-    # usable level name and the code-point order of the levels is unchanged.
-    df = df.withColumns({f"_{c}_lvl": F.concat(F.lit("="), F.col(c)) for c in cols})
-    for c in cols:
-        stages.append(
-            StringIndexer(inputCol=f"_{c}_lvl", outputCol=f"_{c}_idx", stringOrderType="alphabetDesc", handleInvalid="keep")
-        )
-    indexers = Pipeline(stages=stages).fit(df)
-    stages = [_Prefixer(cols), *indexers.stages]
-    for c, idx in zip(cols, indexers.stages):
-        labels = [label[1:] for label in idx.labels]
-        keep = list(range(len(labels) - 1))
-        if not keep:
-            continue
-        stages.append(OneHotEncoder(inputCol=f"_{c}_idx", outputCol=f"_{c}_oh", dropLast=False))
-        stages.append(VectorSlicer(inputCol=f"_{c}_oh", outputCol=f"_{c}_ind", indices=keep))
-        names += [f"{c}_{labels[i]}" for i in keep]
-        sliced.append(f"_{c}_ind")
-    model = Pipeline(stages=stages).fit(df.drop(*[f"_{c}_lvl" for c in cols]))
-    return IndicatorEncoding(model, names, sliced)
-
-
 @dataclass
 class LinearFit:
     """Least-squares coefficients with an intercept."""
@@ -188,10 +132,9 @@ def assemble(df: DataFrame, features: Sequence[str], output: str = "features", m
 def spread_rows(df: DataFrame) -> DataFrame:
     """Deal rows round-robin over one partition per core of the cluster (or per shuffle partition, if more).
 
-    Fitting and scoring a forest cost CPU per row, not bytes. Inputs that are
-    small on disk arrive in a few partitions (a single file, or shuffles that
-    adaptive execution merged by size), which would leave every pass of a
-    forest to a few cores. Adaptive execution keeps an explicit partition
+    Fitting a model costs CPU per row, not bytes. Inputs that are small on disk
+    arrive in a few partitions (a single file, or shuffles that adaptive
+    execution merged by size), which would leave every pass to a few cores. Adaptive execution keeps an explicit partition
     count as given, and the count grows with the cluster.
     """
     spark = df.sparkSession
@@ -199,67 +142,6 @@ def spread_rows(df: DataFrame) -> DataFrame:
     return df.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
-# Forests aggregate split statistics for many nodes per pass (1 GiB per
-# executor) and cache each row's node id, checkpointed to the shared folder,
-# so a deep forest needs fewer passes over the training rows.
-
-
-def fit_forest_regressor(
-    train: DataFrame,
-    label: str,
-    features_col: str = "features",
-    trees: int = 200,
-    max_depth: int = 8,
-    seed: int = 42,
-    feature_subset: str = "all",
-):
-    """Random-forest regression: bootstrapped trees with squared-error splits."""
-    rf = RandomForestRegressor(
-        featuresCol=features_col,
-        labelCol=label,
-        predictionCol="prediction",
-        numTrees=trees,
-        maxDepth=max_depth,
-        featureSubsetStrategy=feature_subset,
-        subsamplingRate=1.0,
-        bootstrap=True,
-        seed=seed,
-        maxMemoryInMB=1024,
-        cacheNodeIds=True,
-    )
-    shared_work_dir(train.sparkSession)
-    return rf.fit(train.withColumn(label, F.col(label).cast("double")))
-
-
-def fit_forest_classifier(
-    train: DataFrame,
-    label: str,
-    features_col: str = "features",
-    weight_col: str | None = None,
-    trees: int = 200,
-    max_depth: int = 8,
-    seed: int = 42,
-    feature_subset: str = "sqrt",
-):
-    """Random-forest classification with optional row weights."""
-    kwargs = {"weightCol": weight_col} if weight_col else {}
-    rf = RandomForestClassifier(
-        featuresCol=features_col,
-        labelCol=label,
-        numTrees=trees,
-        maxDepth=max_depth,
-        featureSubsetStrategy=feature_subset,
-        subsamplingRate=1.0,
-        bootstrap=True,
-        seed=seed,
-        maxMemoryInMB=1024,
-        cacheNodeIds=True,
-        **kwargs,
-    )
-    shared_work_dir(train.sparkSession)
-    return rf.fit(train.withColumn(label, F.col(label).cast("double")))
-
-
 def balanced_weights(df: DataFrame, label: str, weight: str = "weight") -> DataFrame:
     """Add ``weight`` = n / (classes x n_class): each class weighs the same in total."""
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -273,11 +155,3 @@ def balanced_weights(df: DataFrame, label: str, weight: str = "weight") -> DataF
 def positive_probability(pred: DataFrame, name: str = "proba") -> DataFrame:
     """Add the predicted probability of class 1 from MLlib's probability vector."""
     return pred.withColumn(name, vector_to_array(F.col("probability"))[1])
-
-
-def importance_rows(spark, names: Sequence[str], importances) -> DataFrame:
-    """The model's feature importances (one per feature) as (feature, importance) rows."""
-    vals = importances.toArray() if hasattr(importances, "toArray") else list(importances)
-    return spark.createDataFrame(
-        [(n, float(v)) for n, v in zip(names, vals)], "feature string, importance double"
-    )
