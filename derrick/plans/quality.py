@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,9 +108,14 @@ _SENSORS = ["pressure", "temperature", "power"]
 
 
 def telemetry_quantiles_by_well(spark: SparkSession, root: str) -> DataFrame:
-    """Exact per-well percentiles of the three sensors over raw telemetry."""
+    """Exact per-well percentiles of the three sensors over raw telemetry.
+
+    Readings of one well seldom repeat a value, so a task that counts values keeps nearly one per reading and sensor in memory.
+    Each sensor is counted on its own, which keeps a third of them at a time.
+    """
     t = read_table(spark, root, "telemetry").filter(F.col("well_id").isNotNull())
-    return exact_quantiles(t, _SENSORS, _PROBS, by=["well_id"], names=_NAMES, column_name="sensor")
+    sensors = [exact_quantiles(t, [c], _PROBS, by=["well_id"], names=_NAMES, column_name="sensor") for c in _SENSORS]
+    return reduce(DataFrame.unionByName, sensors)
 
 
 def approx_telemetry_quantiles(spark: SparkSession, root: str, accuracy: int = 1_000) -> DataFrame:
