@@ -44,11 +44,43 @@ def frequent_levels(df: DataFrame, column: str) -> list[str]:
     return [r[column] for r in sorted(counts, key=lambda r: (-r["n"], r[column])) if r[column] != first]
 
 
+def _right_sides(rules: np.ndarray, size: int, feature: int, first: int) -> np.ndarray:
+    """For every code of a column, the nodes of one or more levels that send it right, as bits from ``first`` on.
+
+    The last entry belongs to codes without an indicator, which always go left.
+    """
+    column, low, high = rules
+    own = np.flatnonzero((column == feature) & (low < size - 1))
+    changes = np.zeros(size, dtype=np.int64)
+    bits = np.int64(1) << (own + first)
+    np.bitwise_xor.at(changes, low[own] + 1, bits)
+    np.bitwise_xor.at(changes, np.minimum(high[own] + 1, size - 1), bits)
+    return np.bitwise_xor.accumulate(changes)
+
+
 def _walk(x: np.ndarray, rules: Sequence[np.ndarray]) -> np.ndarray:
-    """The node that each row reaches in one tree; ``rules`` has column, low and high of every node, level by level."""
+    """The node that each row reaches in one tree; ``rules`` has column, low and high of every node, level by level.
+
+    What the nodes of the first six levels decide for a row fits into one number, and so does what the seventh level's
+    decide. It is looked up once per column, so that a level costs a shift and not a search for the node's rule.
+    """
     n = x.shape[1]
-    flat, here, at = x.reshape(-1), np.arange(n), np.zeros(n, dtype=np.int64)
-    for column, low, high in rules:
+    at = np.ones(n, dtype=np.int64)  # the first node is 1 and the children of k are 2k and 2k + 1
+    sizes = x.max(axis=1, initial=0) + 2
+    for levels, first in ((rules[:6], 1), (rules[6:7], 0)):
+        if levels:
+            nodes = np.concatenate(levels, axis=1)
+            right = np.zeros(n, dtype=np.int64)
+            for feature in np.unique(nodes[0]):
+                right |= _right_sides(nodes, sizes[feature], feature, first)[x[feature]]
+            for _ in levels:
+                side = right >> (at & 63)
+                side &= 1
+                at <<= 1
+                at |= side
+    at -= 1 << min(len(rules), 7)
+    flat, here = x.reshape(-1), np.arange(n)
+    for column, low, high in rules[7:]:
         v = flat[(column * n)[at] + here]
         at = 2 * at + ((v > low[at]) & (v <= high[at]))
     return at
@@ -163,8 +195,9 @@ def _counter(seed: int, trees: range, rules: list[np.ndarray], sizes: list[int],
             dense = [np.where((x[i] >= 0) & (x[i] < size), x[i], size - 1) for i, size in enumerate(sizes)]
             repeated = np.flatnonzero(counts > 1)
             if totals is not None:
-                rare = np.flatnonzero(x[wide] >= FREQUENT)
+                rare = slice(int(x[wide].searchsorted(FREQUENT)), None)
                 own, level = np.unique(x[wide][rare], return_inverse=True)
+                level *= nodes
             for i, tree in enumerate(trees):
                 w = _drawn(np.random.default_rng([seed, tree, part, number]), counts, repeated) * weight
                 wy = w * label
@@ -174,8 +207,9 @@ def _counter(seed: int, trees: range, rules: list[np.ndarray], sizes: list[int],
                     for k, v in enumerate((w, wy)):
                         sums[i, k, :, edges[f] : edges[f + 1]] += np.bincount(key, v, nodes * size).reshape(nodes, size)
                 if totals is not None and len(own):
-                    key = at[rare] * len(own) + level
-                    lw, ly = (np.bincount(key, v[rare], nodes * len(own)).reshape(nodes, -1) for v in (w, wy))
+                    # Rows are in the order of their levels, so those of a level add to neighbouring sums.
+                    key = level + at[rare]
+                    lw, ly = (np.bincount(key, v[rare], nodes * len(own)).reshape(-1, nodes).T for v in (w, wy))
                     gain = _gain(lw, ly, *totals[:, tree, :, None])
                     top = (np.arange(nodes), gain.argmax(axis=1))
                     found = np.array([gain[top], own[top[1]], lw[top], ly[top]])

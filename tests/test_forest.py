@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from derrick.operators.forest import fit_forest, frequent_levels
+from derrick.operators.forest import _END, _walk, fit_forest, frequent_levels
 
 
 def test_finds_the_slow_drivers_among_thousands(spark):
@@ -33,3 +34,26 @@ def test_counts_repeated_rows_and_leaves_missing_measures_out(spark):
     forest = fit_forest(train, "y", ["x"], trees=50, max_depth=2)
     got = forest.transform(spark.createDataFrame([(1.0,), (2.0,), (None,)], "x double")).collect()
     assert got[0]["prediction"] == 0 and got[1]["prediction"] == pytest.approx(0.5, abs=0.05) and got[2]["prediction"] is None
+
+
+def test_rows_reach_the_node_that_the_rules_name():
+    rng = np.random.default_rng(5)
+    depth, n = 8, 3000
+    # Two measures and a text with many levels, where -1 and 200 stand for no indicator.
+    x = np.array([rng.integers(0, 32, n), rng.integers(0, 5, n), rng.integers(-1, 201, n)])
+    rules = []
+    for level in range(depth):
+        column = rng.integers(0, 3, 1 << level)
+        low = np.where(column == 2, rng.integers(-1, 199, 1 << level), rng.integers(0, 4, 1 << level))
+        high = np.where(column == 2, low + 1, _END)
+        unsplit = rng.random(1 << level) < 0.1
+        rules.append(np.array([np.where(unsplit, 0, column), np.where(unsplit, _END, low), high]))
+    for levels in range(depth + 1):
+        expected = []
+        for row in x.T:
+            at = 0
+            for column, low, high in rules[:levels]:
+                at = 2 * at + int(low[at] < row[column[at]] <= high[at])
+            expected.append(at)
+        assert _walk(x, rules[:levels]).tolist() == expected
+    assert _walk(x[:, :0], rules).tolist() == []
