@@ -10,7 +10,7 @@
    uniform point between its minimum and maximum.
 3. Score: the node tables (at most trees x (2 psi - 1) rows, fixed by the
    parameters) go to the executors inside a vectorised pandas UDF, which
-   walks all trees at once over Arrow batches.
+   walks one tree after the other over Arrow batches.
 4. Flag: rows scoring strictly above the exact (1 - contamination)
    percentile of all scores.
 """
@@ -101,20 +101,24 @@ def _scorer(nodes: pd.DataFrame, trees: int, psi: int):
     leaf_len[t, n] = nodes["depth"].to_numpy() + c_of(sizes)
     max_depth = int(nodes["depth"].max())
     norm = float(c_of([psi])[0]) or 1.0
-    tree_idx = np.arange(trees)
+    # A leaf is its own child, so rows that reach it early stay there.
+    leaf = feat < 0
+    child = np.stack([np.where(leaf, np.arange(width), right), np.where(leaf, np.arange(width), left)], axis=2).reshape(trees, -1)
+    column = np.maximum(feat, 0)
 
     def score(*series: pd.Series) -> pd.Series:
-        x = np.column_stack([s.to_numpy(dtype=float) for s in series])
-        at = np.zeros((len(x), trees), dtype=np.int64)
-        rows = np.arange(len(x))[:, None]
-        for _ in range(max_depth):
-            f = feat[tree_idx, at]
-            inner = f >= 0
-            v = x[rows, np.maximum(f, 0)]
-            nxt = np.where(v < thr[tree_idx, at], left[tree_idx, at], right[tree_idx, at])
-            at = np.where(inner, nxt, at)
-        mean_path = leaf_len[tree_idx, at].mean(axis=1)
-        return pd.Series(np.power(2.0, -mean_path / norm))
+        n = len(series[0])
+        x = np.concatenate([s.to_numpy(dtype=float) for s in series])
+        here = np.arange(n)
+        lengths = np.empty((n, trees))
+        # One tree after the other: its nodes and the rows' places in it stay in the processor's cache.
+        for tree in range(trees):
+            start, limit, to = column[tree] * n, thr[tree], child[tree]
+            at = np.zeros(n, dtype=np.int64)
+            for _ in range(max_depth):
+                at = to[2 * at + (x[start[at] + here] < limit[at])]
+            lengths[:, tree] = leaf_len[tree][at]
+        return pd.Series(np.power(2.0, -lengths.mean(axis=1) / norm))
 
     return score
 

@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from derrick.operators import isolation
 from derrick.operators.isolation import isolation_forest
 from derrick.operators.ml import indicator_rows, least_squares, random_split, spread_rows, stratified_split
 from derrick.operators.stats import classification_report, regression_metrics
@@ -138,3 +140,24 @@ def test_delay_factors_laws(spark, sf01):
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     imps = [r["importance"] for r in rows]
     assert imps == sorted(imps, reverse=True)
+
+
+def test_isolation_scores_follow_the_trees():
+    rng = np.random.default_rng(2)
+    grow = isolation._grower(["a", "b"], 5, 7)
+    rows = pd.DataFrame(rng.normal(size=(32, 2)).round(1), columns=["a", "b"])
+    nodes = pd.concat([grow(rows.assign(tree=t)) for t in range(3)])
+    scores = isolation._scorer(nodes, 3, 32)(rows["a"], rows["b"])
+    by_node = {(n.tree, n.node): n for n in nodes.itertuples()}
+
+    def length(m):
+        return 0.0 if m < 2 else 1.0 if m == 2 else 2 * (np.log(m - 1) + 0.5772156649) - 2 * (m - 1) / m
+
+    for row, score in zip(rows.to_numpy(), scores):
+        paths = []
+        for tree in range(3):
+            n = by_node[tree, 0]
+            while n.feature >= 0:
+                n = by_node[tree, n.left if row[n.feature] < n.threshold else n.right]
+            paths.append(n.depth + length(n.size))
+        assert score == pytest.approx(2 ** (-np.mean(paths) / length(32)))
