@@ -132,3 +132,11 @@ def test_auc_matches_mann_whitney(spark):
     assert roc_auc(df, "y", "s").first()["auc"] == pytest.approx(brute, abs=1e-12)
     one_class = spark.createDataFrame([(1, 0.2), (1, 0.4)], "y int, s double")
     assert roc_auc(one_class, "y", "s").first()["auc"] is None
+
+
+@pytest.mark.parametrize("splits", [[1.0], [1.0, 1.0, 2.0], [float(i // 2) for i in range(199)]])
+def test_counts_the_splits_below_a_value(spark, splits):
+    values = [-1.0, 0.0, 1.0, 1.5, 2.0, 50.0, 99.0, 1e9]
+    df = spark.createDataFrame([(v, splits) for v in values], "v double, s array<double>")
+    found = df.select("v", ordering._smaller_splits(F.col("s"), F.col("v"), 199).alias("n")).collect()
+    assert {r.v: r.n for r in found} == {v: sum(s < v for s in splits) for v in values}
