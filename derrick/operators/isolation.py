@@ -4,7 +4,8 @@
    hash, the trees it is offered to, with a probability that gives each tree
    about four times psi candidates, and each tree keeps the psi candidates
    with the smallest second hash. The table is never multiplied by the
-   number of trees; the candidate set is about 4 x psi x trees rows.
+   number of trees; the candidate set is about 4 x psi x trees rows. Of a
+   table with more rows than that, one hash deals each row to one tree or none.
 2. Grow: ``groupBy("tree").applyInPandas`` grows each tree on its sample to
    depth ceil(log2 psi), splitting on a random non-constant feature at a
    uniform point between its minimum and maximum.
@@ -18,7 +19,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -140,20 +141,43 @@ def isolation_forest(
     score is strictly above the exact (1 - contamination) percentile of the
     scores. ``key`` must identify rows; it drives the seeded sampling.
     """
+    return isolation_marker(df, cols, key, trees, sample_size, contamination, seed, oversample)(df)
+
+
+def isolation_marker(
+    df: DataFrame,
+    cols: Sequence[str],
+    key: str = "id",
+    trees: int = 100,
+    sample_size: int = 256,
+    contamination: float = 0.05,
+    seed: int = 42,
+    oversample: float = 4.0,
+) -> Callable[[DataFrame], DataFrame]:
+    """Fit on and score the rows of ``df``, see :func:`isolation_forest`.
+
+    The result adds the two columns to ``df``, or to a table with the same rows and more columns.
+    """
     cols = list(cols)
     complete = df.filter(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols)))
     n = complete.count()
     if n == 0:
-        return df.withColumns({"iso_score": F.lit(None).cast("double"), "iso_anomaly": F.lit(0)})
+        return lambda rows: rows.withColumns({"iso_score": F.lit(None).cast("double"), "iso_anomaly": F.lit(0)})
     psi = min(sample_size, n)
     depth = max(1, math.ceil(math.log2(psi))) if psi > 1 else 0
-    p = min(1.0, oversample * psi / n)
-    cut = int(p * 2**31)
-    offered = F.filter(
-        F.sequence(F.lit(0), F.lit(trees - 1)),
-        lambda t: F.pmod(F.xxhash64(F.lit(seed), t, F.col(key)), F.lit(2**31)) < F.lit(cut) if p < 1.0 else F.lit(True),
-    )
-    candidates = complete.select(key, *[F.col(c).cast("double").alias(c) for c in cols], F.explode(offered).alias("tree"))
+    measures = [F.col(c).cast("double").alias(c) for c in cols]
+    places = int(n / (oversample * psi))
+    if places > trees:
+        place = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(places))
+        candidates = complete.filter(place < trees).select(key, *measures, place.cast("int").alias("tree"))
+    else:
+        p = min(1.0, oversample * psi / n)
+        cut = int(p * 2**31)
+        offered = F.filter(
+            F.sequence(F.lit(0), F.lit(trees - 1)),
+            lambda t: F.pmod(F.xxhash64(F.lit(seed), t, F.col(key)), F.lit(2**31)) < F.lit(cut) if p < 1.0 else F.lit(True),
+        )
+        candidates = complete.select(key, *measures, F.explode(offered).alias("tree"))
     w = Window.partitionBy("tree").orderBy(F.xxhash64(F.lit(seed + 1), F.col("tree"), F.col(key)), key)
     sample = candidates.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi).drop("_r", key)
     # Trees are grown in parallel: an explicit count keeps adaptive execution
@@ -168,5 +192,10 @@ def isolation_forest(
     shared_work_dir(spark)
     scores = complete.select(key, score_fn(*[F.col(c).cast("double") for c in cols]).alias("iso_score")).checkpoint(eager=True)
     _, _, (cut,) = percentiles(scores, "iso_score", [1.0 - contamination])
-    scored = df.drop("iso_score").join(scores, key, "left").select(*[c for c in df.columns if c != "iso_score"], "iso_score")
-    return scored.withColumn("iso_anomaly", F.coalesce((F.col("iso_score") > F.lit(cut.value)).cast("int"), F.lit(0)))
+
+    def marked(rows: DataFrame) -> DataFrame:
+        kept = [c for c in rows.columns if c != "iso_score"]
+        scored = rows.select(kept).join(scores, key, "left").select(*kept, "iso_score")
+        return scored.withColumn("iso_anomaly", F.coalesce((F.col("iso_score") > F.lit(cut.value)).cast("int"), F.lit(0)))
+
+    return marked

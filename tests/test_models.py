@@ -99,6 +99,34 @@ def test_isolation_forest_flags_planted_outliers(spark):
     assert missing["iso_score"] is None and missing["iso_anomaly"] == 0
 
 
+def test_isolation_forest_of_many_rows_scores_a_wider_table(spark):
+    # So many rows that each is dealt to one of the trees or to none; the first 20 are made-up outliers.
+    rows = spark.range(20_000).select("id", (F.rand(3) + F.when(F.col("id") < 20, 9).otherwise(0)).alias("a"), F.rand(4).alias("b"))
+    rows = rows.checkpoint()
+    out = isolation.isolation_marker(rows, ["a", "b"], trees=20, sample_size=64)(rows.withColumn("name", F.lit("x")))
+    assert out.columns == ["id", "a", "b", "name", "iso_score", "iso_anomaly"]
+    assert out.filter("id < 20 AND iso_anomaly = 1").count() == 20 and 900 < out.filter("iso_anomaly = 1").count() <= 1000
+
+
+def _counted(df):
+    """The same rows, and an accumulator that counts each of them whenever it is computed."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return df.mapInPandas(count, df.schema), seen
+
+
+def test_labelled_readings_are_computed_once_for_the_failure_model(spark):
+    sensors = [F.lit(1.0).alias(c) for c in pumps.SENSORS]
+    rows, seen = _counted(spark.range(500).select("id", *sensors, F.lit(0).alias("pre_failure"), F.lit(1).alias("iso_anomaly")))
+    assert pumps.with_failure_probability(rows).agg(F.sum("failure_proba")).first()[0] == 500
+    assert seen.value == 500
+
+
 def test_forecast_laws(spark, sf01):
     models = forecast.fit_forecast(forecast.target_dataset(spark, sf01), trees=30)
     mart = forecast.forecast_mart(models)
