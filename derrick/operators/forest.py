@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,8 @@ from derrick.sources.lake import shared_work_dir
 BINS = 32
 #: So many levels of the column with most levels are counted everywhere; of the others, each is counted in one task.
 FREQUENT = 32
+#: Up to so many different rows of bins, a forest grown on more rows than that predicts each once and looks the rest up.
+KNOWN = 1 << 20
 _CHUNK = 1 << 16
 _SUMS_BYTES = 1 << 27
 _END = 1 << 40
@@ -129,6 +131,20 @@ def _poisson_table(size: int = 1 << 16) -> np.ndarray:
 _ONCE = _poisson_table()
 
 
+def _looked_up(predictions: np.ndarray, sizes: Sequence[int]):
+    """A function of the coded columns that finds each row's prediction by its codes, the last column's changing fastest."""
+
+    @F.pandas_udf(T.DoubleType())
+    def look_up(*columns: pd.Series) -> pd.Series:
+        spot = np.zeros(len(columns[0]), dtype=np.int64)
+        for codes, size in zip(columns, sizes):
+            # A missing measure has a code of its own; its row gets no prediction.
+            spot = spot * size + np.clip(codes.fillna(0).to_numpy(dtype=np.int64), 0, size - 1)
+        return pd.Series(predictions[spot])
+
+    return look_up
+
+
 @dataclass
 class Forest:
     """A forest of regression trees on measures (``cuts``) and on indicators of texts (``levels``).
@@ -141,6 +157,7 @@ class Forest:
     rules: list[np.ndarray] = field(default_factory=list)
     values: np.ndarray | None = None
     importances: dict[str, float] = field(default_factory=dict)
+    n_rows: int = 0
 
     @property
     def codes(self) -> list[str]:
@@ -164,6 +181,19 @@ class Forest:
 
     def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the mean of the trees' predictions; rows with a missing measure get NULL."""
+        sizes = [len(c) + 1 for c in self.cuts.values()] + [len(v) + 1 for v in self.levels.values()]
+        if math.prod(sizes) <= min(KNOWN, self.n_rows):
+            predict = _looked_up(self._all_predictions(df.sparkSession, sizes), sizes)
+        else:
+            predict = self._predict()
+        known = F.lit(True)
+        for column in self.cuts:
+            known &= F.col(column).isNotNull()
+        scored = self.coded(df).withColumn(output, predict(*self.codes))
+        return scored.withColumn(output, F.when(known, F.col(output))).drop(*self.codes)
+
+    def _predict(self):
+        """A function of the coded columns that walks each row down every tree."""
         rules, values = self.rules, self.values
 
         @F.pandas_udf(T.DoubleType())
@@ -174,11 +204,18 @@ class Forest:
                 total += leaves[_walk(x, [r[:, tree] for r in rules])]
             return pd.Series(np.clip(total / len(values), values.min(), values.max()))
 
-        known = F.lit(True)
-        for column in self.cuts:
-            known &= F.col(column).isNotNull()
-        scored = self.coded(df).withColumn(output, predict(*self.codes))
-        return scored.withColumn(output, F.when(known, F.col(output))).drop(*self.codes)
+        return predict
+
+    def _all_predictions(self, spark: SparkSession, sizes: Sequence[int]) -> np.ndarray:
+        """The prediction of every row of codes, in the order of :func:`_looked_up`; at most :data:`KNOWN`."""
+        spot, codes = F.col("id"), []
+        for size in reversed(sizes):
+            codes.insert(0, F.pmod(spot, F.lit(size)).cast("int"))
+            spot = F.floor(spot / size)
+        found = spark.range(math.prod(sizes)).select("id", self._predict()(*codes).alias("p")).toArrow()
+        out = np.empty(math.prod(sizes))
+        out[found["id"].to_numpy()] = found["p"].to_numpy()
+        return out
 
 
 def _counter(seed: int, trees: range, rules: list[np.ndarray], sizes: list[int], codes: list[str], wide: int | None, totals):
@@ -294,7 +331,7 @@ def fit_forest(
         *[F.percentile_approx(F.col(c).cast("double"), shares, 10_000) for c in measures],
     ).first()
     n, mean, spread, lowest, highest = (x or d for x, d in zip(found[:5], (0, 0.0, 1.0, 0.0, 0.0)))
-    forest = Forest({c: sorted(set(cuts or [])) for c, cuts in zip(measures, found[5:])}, levels)
+    forest = Forest({c: sorted(set(cuts or [])) for c, cuts in zip(measures, found[5:])}, levels, n_rows=n)
 
     codes, many = forest.codes, [len(v) for v in levels.values()]
     sizes = [len(c) + 1 for c in forest.cuts.values()] + [k + 1 for k in many]

@@ -36,6 +36,18 @@ def test_counts_repeated_rows_and_leaves_missing_measures_out(spark):
     assert got[0]["prediction"] == 0 and got[1]["prediction"] == pytest.approx(0.5, abs=0.05) and got[2]["prediction"] is None
 
 
+def test_predictions_looked_up_are_those_of_the_trees(spark):
+    train = spark.range(4000).select((F.col("id") % 50).alias("a"), (F.col("id") % 7).alias("b"), F.lit("x").alias("c"))
+    train = train.withColumn("c", F.when(F.col("a") % 3 == 0, "y").otherwise("x")).withColumn("t", F.col("a") * F.col("b"))
+    forest = fit_forest(train, "t", ["a", "b"], {"c": ["y"]}, trees=5, max_depth=4)
+    assert forest.n_rows == 4000  # more than 32 x 7 x 2 rows of codes
+    rows = train.select("a", "b", "c").distinct().union(spark.createDataFrame([(None, 1, "x"), (99, -1, None)], "a long, b long, c string"))
+    found = {tuple(r)[:3]: r["prediction"] for r in forest.transform(rows).collect()}
+    forest.n_rows = 0
+    assert found == {tuple(r)[:3]: r["prediction"] for r in forest.transform(rows).collect()}
+    assert found[None, 1, "x"] is None and len(set(found.values())) > 10
+
+
 def test_rows_reach_the_node_that_the_rules_name():
     rng = np.random.default_rng(5)
     depth, n = 8, 3000
