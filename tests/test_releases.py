@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from datetime import timedelta
 
 import pytest
@@ -91,6 +92,20 @@ def refreshed(spark, data_root):
     return lake, {r["dataset"]: r["rows"] for r in runs.full_refresh(spark, f"{data_root}/sf0.001", lake).collect()}
 
 
+def test_independent_parts_of_a_run_work_at_the_same_time(spark):
+    both, ended = threading.Barrier(2, timeout=60), []
+
+    def part(n):
+        both.wait()  # passes only while the other part runs
+        if n == 1:
+            raise ValueError("made-up failure")
+        ended.append(spark.range(n).count())
+
+    with pytest.raises(ValueError, match="made-up"):
+        runs._together(spark, [partial(part, 1), partial(part, 5)])
+    assert ended == [5]
+
+
 def test_full_refresh_publishes_every_dataset_by_name(spark, data_root, refreshed):
     _, rows = refreshed
     assert set(rows) == DATASETS
