@@ -16,7 +16,7 @@ from derrick.operators.forest import Forest, fit_forest
 from derrick.operators.ml import LinearFit, least_squares, random_split
 from derrick.operators.stats import regression_metrics
 from derrick.plans.telemetry import daily_aggregates
-from derrick.sources.lake import new_run_dir, shared_work_dir
+from derrick.sources.lake import materialised, new_run_dir
 from derrick.sources.releases import publish_mart, replace_mart
 from derrick.sources.tables import read_table
 
@@ -44,8 +44,11 @@ def target_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_of(dataset: DataFrame, seed: int = 42, test_share: float = 0.2) -> DataFrame:
-    """Seeded exact split of the input rows by target_id."""
-    return random_split(dataset, "target_id", test_share, seed)
+    """Seeded exact split of the input rows by target_id.
+
+    The split reads its rows several times, so they are written once to the shared work folder; telemetry is aggregated once.
+    """
+    return random_split(materialised(dataset, "split"), "target_id", test_share, seed)
 
 
 def train_test_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -79,12 +82,10 @@ class ForecastModels:
 def fit_forecast(dataset: DataFrame, seed: int = 42, trees: int = 200, max_depth: int = 8) -> ForecastModels:
     """Split, fit least squares and the forest on the training rows, and score the test rows.
 
-    The split is written once to the shared checkpoint folder, so both models
-    and every consumer of the test rows see the same rows without
-    recomputing the daily aggregates.
+    Both models and every consumer of the test rows read the rows that the
+    split has written, without recomputing the daily aggregates.
     """
-    shared_work_dir(dataset.sparkSession)
-    split = split_of(dataset, seed).checkpoint(eager=True)
+    split = split_of(dataset, seed)
     train = split.filter(~F.col("is_test"))
     linear = least_squares(train, FEATURES, LABEL)
     forest = fit_forest(train, LABEL, FEATURES, trees=trees, max_depth=max_depth, seed=seed)

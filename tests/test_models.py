@@ -120,6 +120,13 @@ def _counted(df):
     return df.mapInPandas(count, df.schema), seen
 
 
+def test_forecast_rows_are_computed_once_for_the_split(spark):
+    rows, seen = _counted(spark.range(1000).withColumnRenamed("id", "target_id"))
+    split = forecast.split_of(rows)
+    assert split.filter("is_test").count() == 200 and split.count() == 1000
+    assert seen.value == 1000
+
+
 def test_labelled_readings_are_computed_once_for_the_failure_model(spark):
     sensors = [F.lit(1.0).alias(c) for c in pumps.SENSORS]
     rows, seen = _counted(spark.range(500).select("id", *sensors, F.lit(0).alias("pre_failure"), F.lit(1).alias("iso_anomaly")))
