@@ -49,20 +49,20 @@ def pump_states(readings: DataFrame, latest: datetime) -> DataFrame:
         sums |= {f"{c}_n": F.count(c), f"{c}_s": F.sum(value), f"{c}_q": F.sum((value * value).cast("decimal(28,8)"))}
     steps = timed.groupBy("pump_id", _steps_before(end, F.col("ts")).alias("step")).agg(*[v.alias(k) for k, v in sums.items()])
 
-    # A step's readings are among the newest of its own cut and the seven after it.
-    later = F.explode(F.sequence(F.greatest(F.col("step") - HORIZON + 1, F.lit(0)), F.col("step"))).alias("age")
-    spread = steps.select("*", later)
-
-    def newest(column: str, n: int) -> Column:
-        return F.sum(F.when(F.col("step") - F.col("age") < n, F.col(column)))
-
-    kinds = {f"{c}_{kind}": (c, kind) for c in SENSORS for kind in "nsq"}
-    states = spread.groupBy("pump_id", "age").agg(
-        *[newest(f"{c}_{kind}", n).alias(f"{c}_{kind}_{n}") for c in SENSORS for n in RECENT for kind in "ns"],
-        *[newest(k, 1).alias(f"{k}_own") for k in kinds],
+    # A step's readings are among the newest of its own cut and the seven after it. Cuts whose own step has no readings get a
+    # row from the last step before them, so each cut has one row and the sums follow in the order of time.
+    next_step = F.lag("step", 1, -1).over(Window.partitionBy("pump_id").orderBy("step"))
+    first = F.greatest(F.col("step") - HORIZON + 1, next_step + 1, F.lit(0))
+    cuts = steps.withColumn("first", first).withColumn("age", F.explode(F.sequence("first", "step")))
+    cuts = cuts.select("pump_id", "age", *[F.when(F.col("age") == F.col("step"), F.col(k)).alias(f"{k}_own") for k in sums])
+
+    by_time = Window.partitionBy("pump_id").orderBy(F.col("age").desc())
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    newest = {n: by_time.rangeBetween(1 - n, 0) for n in RECENT}
+    states = cuts.withColumns(
+        {f"{c}_{kind}_{n}": F.sum(f"{c}_{kind}_own").over(newest[n]) for c in SENSORS for n in RECENT for kind in "ns"}
+        | {k: F.sum(f"{k}_own").over(so_far).cast("double") for k in sums}
     )
-    so_far = Window.partitionBy("pump_id").orderBy(F.col("age").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    states = states.withColumns({k: F.sum(f"{k}_own").over(so_far).cast("double") for k in kinds})
 
     def feature(c: str, n: int) -> Column:
         mean = F.try_divide(F.col(f"{c}_s"), F.col(f"{c}_n"))

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from derrick.plans.watchlist import pump_failure_watchlist, watchlist_of
+from derrick.plans.watchlist import pump_failure_watchlist, pump_states, watchlist_of
 from derrick.sources.releases import read_mart
 
 LAST = datetime(2024, 3, 31)
@@ -50,6 +50,15 @@ def test_rows_outcomes_and_ranks(fleet):
     assert sum(mean[1]) / len(mean[1]) > 5 * sum(mean[0]) / len(mean[0])
 
 
+def test_states_need_no_repeated_steps(fleet):
+    readings, _, _, _ = fleet
+    states = pump_states(readings.filter(F.col("pump_id") != 4), LAST)
+    # Steps are added up, then each pump's steps meet once.
+    assert states._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    # Pump 50 sent one reading 16 steps before the end: it has a state then and in the seven steps after.
+    assert sorted(r["age"] for r in states.filter("pump_id = 50").collect()) == list(range(9, 17))
+
+
 @pytest.mark.parametrize("days", [7, 4])
 def test_the_future_changes_nothing(fleet, days):
     readings, failures, _, _ = fleet
