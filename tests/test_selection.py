@@ -65,6 +65,21 @@ def test_percentiles_count_what_lies_outside(spark):
             assert (found.below, found.up_to) == (sum(v < found.value for v in values), sum(v <= found.value for v in values))
 
 
+def test_short_decimals_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    values = [Decimal(i * i % 977).scaleb(-2) for i in range(500)] + [Decimal("999999.99"), None, None]
+    df = spark.createDataFrame([(v,) for v in values], "v decimal(8,2)").mapInPandas(counted, "v decimal(8,2)")
+    rows, known, (middle,) = selection.percentiles(df, "v", [0.5])
+    assert (rows, known, read.value) == (503, 501, 503)
+    assert middle.value == pytest.approx(np.median([float(v) for v in values if v is not None]))
+
+
 def test_trim_counts_its_rows(spark):
     draw = random.Random(3)
     rows = [(draw.choice([None, draw.gauss(0, 9)]), draw.randrange(40)) for _ in range(900)]
