telemetry_quantiles_by_well: count values once and deal them out once

Symptom: telemetry_quantiles_by_well shuffled 734 MB for 0.05 GB of telemetry.
Evidence: The plan counted each sensor's values three times over, and moved the counts again for the cells, their order and the join; nothing was reused.
Fix: The value counts are dealt out by group and leading bits once. Cells are counted, joined and put in order where they are; only the cells' sizes move again. Cells are 16 times wider, so fewer of them move.
Effect: at 1 GB of input CPU 1881 -> 1056 s, shuffle 7.25 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 0.46 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 705 -> 572 MB; at 6 GB of input CPU 9490 -> 5145 s, shuffle 45.10 -> 19.04 GB, spill 0.00 -> 0.00 GB, read 8.28 -> 2.76 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1208 -> 740 MB; with hot keys, at 1 GB of input CPU 1634 -> 962 s, shuffle 6.20 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 0.45 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 638 -> 438 MB.

@@ -23,7 +23,7 @@ _GROUP = "_grp"
 _BUCKET = "_bucket"
 _SPLITS = "_splits"
 #: Into so many cells the values between two powers of two are counted to find a percentile.
-CELLS = 1 << 10
+CELLS = 1 << 6
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -167,46 +167,42 @@ def counted_quantiles(
 ) -> DataFrame:
     """The percentiles of :func:`exact_quantiles` from the result of :func:`value_counts`, whose group columns are ``keys``.
 
-    Values are counted by their leading bits. Only those that share these bits with a wanted one, few of a group's, are put
-    in order.
+    Values are dealt out by group and leading bits, once. Each such cell is counted and, if a wanted value lies in it, put in
+    order where it is; only the sizes of the cells move again. The group columns and the bits are one struct, in which NULL
+    equals NULL, so the join on it needs no other layout.
     """
     keys = list(keys)
-    groups = counts.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("_n"))), F.lit(0)).alias("n_values")
-    )
-    placed = counts.filter(F.col("value").isNotNull()).withColumn(_BUCKET, leading_bits(F.col("value")))
+    cell = F.struct(*keys, leading_bits(F.col("value")).alias(_BUCKET)).alias("_cell")
+    placed = counts.select(cell, "value", "_n").repartition("_cell")
+    group = [F.col("_cell")[k].alias(k) for k in keys]
+    in_cell = F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("_n"))), F.lit(0))
     whole = Window.partitionBy(*keys)
-    smaller = whole.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    cells = placed.groupBy(*keys, _BUCKET).agg(F.sum("_n").alias("_in")).select(
-        *keys,
-        _BUCKET,
+    smaller = whole.orderBy(F.col("_cell")[_BUCKET]).rowsBetween(Window.unboundedPreceding, -1)
+    cells = placed.groupBy("_cell").agg(in_cell.alias("_in")).select("*", *group).select(
+        "_cell",
         "_in",
         F.coalesce(F.sum("_in").over(smaller), F.lit(0)).alias("_start"),
-        F.sum("_in").over(whole).alias("_total"),
+        F.sum("_in").over(whole).alias("n_values"),
     )
-    wanted = F.lit(False)
-    for p in probs:
-        pos = (F.col("_total") - 1).cast("double") * F.lit(float(p))
+    positions = [(F.col("n_values") - 1).cast("double") * F.lit(float(p)) for p in probs]
+    wanted = F.col("n_values") == 0  # keeps groups without values
+    for pos in positions:
         wanted |= (F.ceil(pos) >= F.col("_start")) & (F.floor(pos) < F.col("_start") + F.col("_in"))
-    near = join_on_keys(placed, cells.filter(wanted).drop("_in"), [*keys, _BUCKET])
-    inside = Window.partitionBy(*keys, _BUCKET).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = near.withColumn("_first", F.col("_start") + F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    near = placed.join(cells.filter(wanted).drop("_in"), "_cell")
+    inside = Window.partitionBy("_cell").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     first = F.col("_first")
     last = first + F.col("_n") - 1
     picks = []
-    for i, p in enumerate(probs):
-        pos = (F.col("_total") - 1).cast("double") * F.lit(float(p))
+    for i, pos in enumerate(positions):
         for side, k in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
             picks.append(F.max(F.when((k >= first) & (k <= last), F.col("value"))).alias(f"_{side}{i}"))
-    q = ranked.groupBy(*keys).agg(F.max("_total").alias("_total"), *picks)
+    ranked = near.withColumn("_first", F.col("_start") + F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    found = ranked.select("*", *group).groupBy(*keys).agg(F.max("n_values").alias("n_values"), *picks)
     outs = []
-    for i, (p, name) in enumerate(zip(probs, names)):
-        pos = (F.col("_total") - 1).cast("double") * F.lit(float(p))
-        frac = pos - F.floor(pos)
+    for i, (pos, name) in enumerate(zip(positions, names)):
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        outs.append((lo + (hi - lo) * frac).alias(name))
-    q = q.select(*keys, *outs)
-    return join_on_keys(groups, q, keys, "left").select(*keys, "n_values", *names)
+        outs.append((lo + (hi - lo) * (pos - F.floor(pos))).alias(name))
+    return found.select(*keys, "n_values", *outs)
 
 
 def approx_quantiles(

@@ -37,5 +37,7 @@ def test_each_task_counts_one_sensor(spark, capsys):
 
     capsys.readouterr()
     found.explain()
-    scans = re.findall(r"ReadSchema: (.*)", capsys.readouterr().out)
-    assert scans and all(sum(s in scan for s in SENSORS) == 1 for scan in scans)
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    scans = re.findall(r"ReadSchema: (.*)", final)
+    assert len(scans) == len(SENSORS)  # each sensor is read and counted once
+    assert all(sum(s in scan for s in SENSORS) == 1 for scan in scans)
